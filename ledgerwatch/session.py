@@ -32,9 +32,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", app_name: str = "ledgerwatch",
-                  shuffle_partitions: int = 8, **extra: str) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  **extra: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in {**SESSION_SETTINGS, **extra}.items():

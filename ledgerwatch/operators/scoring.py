@@ -81,3 +81,18 @@ def scored_order() -> list[Column]:
     """Display order of the scored stage: highest final score first, then time."""
     return [F.col("final_risk_score").desc(), F.col("transaction_ts").asc(),
             F.col("transaction_id").asc()]
+
+
+def score_transactions(features: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
+                       contamination: float | None = None, use_model: bool = True) -> DataFrame:
+    """The 64-column scored stage; with ``use_model`` the forest can lift scores."""
+    if not use_model:
+        return score_transactions_rules_only(features, settings)
+    from ledgerwatch.operators.anomaly import add_isolation_forest_scores
+
+    with_rules = features.withColumn("rule_based_risk_score", rule_score(settings, features.columns))
+    scored = add_isolation_forest_scores(with_rules, settings, contamination)
+    scored = scored.withColumn("final_risk_score", final_score(
+        F.col("rule_based_risk_score"), F.col("isolation_forest_score"),
+        F.col("isolation_forest_available")))
+    return add_review_routing(scored).select(*SCORED_COLUMNS)

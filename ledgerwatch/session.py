@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +78,14 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def ship_with_tasks(module: ModuleType) -> None:
+    """Serialise ``module``'s functions by value into Python tasks.
+
+    Code that runs inside ``applyInPandas`` / ``mapInPandas`` then works even
+    where the package is not installed on the executors.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

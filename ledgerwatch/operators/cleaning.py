@@ -164,3 +164,76 @@ def clean_transactions(transactions: DataFrame, accounts: DataFrame, customers:
         .transform(add_calendar_columns)
         .select(*CLEAN_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB, over the raw tables registered under their names): the clean stage.
+_STRIP = r"'^[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]+$'"
+
+
+def _clean_sql_text(column: str) -> str:
+    return f"regexp_replace(coalesce({column}, ''), {_STRIP}, '', 'g')"
+
+
+CLEAN_TRANSACTIONS_SQL = f"""
+WITH joined AS (
+  SELECT t.transaction_id, t.transaction_ts, t.amount, t.created_at,
+    {_clean_sql_text('t.currency_code')} AS currency_code,
+    {_clean_sql_text('t.transaction_type')} AS transaction_type,
+    {_clean_sql_text('t.transaction_channel')} AS transaction_channel,
+    {_clean_sql_text('t.transaction_status')} AS transaction_status,
+    {_clean_sql_text('t.country_code')} AS transaction_country,
+    {_clean_sql_text('t.city')} AS transaction_city,
+    t.device_id,
+    CASE WHEN t.ip_address IS NULL OR contains(t.ip_address, '/') THEN t.ip_address
+         WHEN contains(t.ip_address, ':') THEN t.ip_address || '/128'
+         WHEN contains(t.ip_address, '.') THEN t.ip_address || '/32'
+         ELSE t.ip_address END AS ip_address,
+    coalesce(t.is_international, false) AS is_international,
+    coalesce(t.is_card_present, false) AS is_card_present,
+    a.account_id,
+    {_clean_sql_text('a.account_type')} AS account_type,
+    {_clean_sql_text('a.account_status')} AS account_status,
+    a.current_balance,
+    {_clean_sql_text('a.currency_code')} AS account_currency,
+    c.customer_id,
+    regexp_replace({_clean_sql_text('c.first_name')} || ' ' || {_clean_sql_text('c.last_name')},
+                   {_STRIP}, '', 'g') AS customer_name,
+    {_clean_sql_text('c.country_code')} AS customer_country,
+    {_clean_sql_text('c.city')} AS customer_city,
+    {_clean_sql_text('c.customer_segment')} AS customer_segment,
+    {_clean_sql_text('c.kyc_risk_rating')} AS kyc_risk_rating,
+    c.onboarding_date,
+    t.merchant_id,
+    {_clean_sql_text('m.merchant_name')} AS merchant_name,
+    {_clean_sql_text('m.merchant_category')} AS merchant_category,
+    {_clean_sql_text('m.country_code')} AS merchant_country,
+    {_clean_sql_text('m.city')} AS merchant_city,
+    {_clean_sql_text('m.merchant_risk_rating')} AS merchant_risk_rating,
+    coalesce(m.is_online, false) AS merchant_is_online,
+    coalesce(t.fraud_label, false) AS fraud_label
+  FROM bank_transactions t
+  JOIN accounts a ON t.account_id = a.account_id
+  JOIN customers c ON a.customer_id = c.customer_id
+  LEFT JOIN merchants m ON t.merchant_id = m.merchant_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id
+      ORDER BY transaction_ts NULLS LAST, created_at NULLS LAST, amount NULLS LAST) AS copy
+  FROM joined
+)
+SELECT transaction_id, transaction_ts, CAST(transaction_ts AS DATE) AS transaction_date,
+  CAST(hour(transaction_ts) AS INTEGER) AS transaction_hour, amount, currency_code,
+  transaction_type, transaction_channel, transaction_status, transaction_country,
+  transaction_city, device_id, ip_address, is_international, is_card_present, account_id,
+  account_type, account_status, current_balance, account_currency, customer_id, customer_name,
+  customer_country, customer_city, customer_segment, kyc_risk_rating,
+  CAST(date_diff('day', onboarding_date, CAST(transaction_ts AS DATE)) AS INTEGER) AS days_since_onboarding,
+  merchant_id,
+  CASE WHEN merchant_name = '' THEN 'Peer / Bank Transfer' ELSE merchant_name END AS merchant_name,
+  CASE WHEN merchant_category = '' THEN 'Transfer' ELSE merchant_category END AS merchant_category,
+  CASE WHEN merchant_country = '' THEN transaction_country ELSE merchant_country END AS merchant_country,
+  CASE WHEN merchant_city = '' THEN transaction_city ELSE merchant_city END AS merchant_city,
+  CASE WHEN merchant_risk_rating = '' THEN 'Low' ELSE merchant_risk_rating END AS merchant_risk_rating,
+  merchant_is_online, fraud_label
+FROM ranked
+WHERE copy = 1 AND transaction_ts IS NOT NULL AND amount IS NOT NULL AND amount > 0
+"""

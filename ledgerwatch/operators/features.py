@@ -124,7 +124,8 @@ def history_statistics(h: DataFrame) -> DataFrame:
     n = F.col("prior_values")
     avg = mean(n, F.col("prior_total"))
     std = sample_std(n, F.col("prior_total"), F.col("prior_squares"))
-    diff = (F.col("amount") - F.col("prior_total") / n.cast("decimal(20,0)")).cast("double")
+    diff = (F.col("amount")
+            - F.col("prior_total").cast("decimal(24,2)") / n.cast("decimal(20,0)")).cast("double")
     return h.withColumns({
         "prior_avg": avg,
         "prior_std": std,
@@ -178,3 +179,69 @@ def engineer_features(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTING
     }
     out = joined.withColumns(flags).withColumn("triggered_rule_count", flag_sum(COUNTED_FLAGS))
     return out.select(*FEATURE_COLUMNS)
+
+
+# Reference SQL (DuckDB): the feature stage over the clean stage (a relation named ``clean``).
+ENGINEER_FEATURES_SQL = """
+WITH w AS (
+  SELECT c.*,
+    sum(amount) OVER prior AS _total, count(amount) OVER prior AS _n,
+    stddev_samp(amount) OVER prior AS prior_account_std_amount,
+    max(amount) OVER prior AS prior_account_max_amount,
+    row_number() OVER seq AS account_transaction_sequence,
+    count(*) OVER (PARTITION BY account_id ORDER BY transaction_ts
+                   RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)
+      - count(*) OVER (PARTITION BY account_id, transaction_ts)
+      + row_number() OVER (PARTITION BY account_id, transaction_ts ORDER BY transaction_id)
+      AS transactions_last_hour,
+    count(*) OVER (PARTITION BY account_id ORDER BY transaction_ts
+                   RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW)
+      - count(*) OVER (PARTITION BY account_id, transaction_ts)
+      + row_number() OVER (PARTITION BY account_id, transaction_ts ORDER BY transaction_id)
+      AS transactions_last_24h,
+    merchant_id IS NOT NULL AND row_number() OVER (
+      PARTITION BY account_id, merchant_id ORDER BY transaction_ts, transaction_id) = 1
+      AS new_merchant_flag
+  FROM clean c
+  WINDOW seq AS (PARTITION BY account_id ORDER BY transaction_ts, transaction_id),
+         prior AS (PARTITION BY account_id ORDER BY transaction_ts, transaction_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), f AS (
+  SELECT w.*,
+    CASE WHEN _n > 0 THEN _total / _n END AS prior_account_avg_amount,
+    coalesce(sum(new_merchant_flag::INT) OVER (PARTITION BY account_id
+      ORDER BY transaction_ts, transaction_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+      AS prior_unique_merchant_count,
+    coalesce(transaction_country <> customer_country, false) AS country_mismatch_flag,
+    coalesce(transaction_hour BETWEEN 0 AND 5, false) AS night_transaction_flag,
+    merchant_risk_rating IS NOT DISTINCT FROM 'High' AS high_risk_merchant_flag,
+    NOT is_card_present AS card_not_present_flag,
+    is_international AND NOT is_card_present AS international_card_not_present_flag,
+    transactions_last_hour >= 3 AS velocity_flag,
+    coalesce(_n > 0 AND amount * _n >= 3 * _total, false) AS sudden_spend_increase_flag,
+    coalesce(amount > prior_account_max_amount, false) AS above_prior_max_flag
+  FROM w
+)
+SELECT transaction_id, transaction_ts, transaction_date, transaction_hour, amount, currency_code,
+  transaction_type, transaction_channel, transaction_status, transaction_country,
+  transaction_city, device_id, ip_address, is_international, is_card_present, account_id,
+  account_type, account_status, current_balance, account_currency, customer_id, customer_name,
+  customer_country, customer_city, customer_segment, kyc_risk_rating, days_since_onboarding,
+  merchant_id, merchant_name, merchant_category, merchant_country, merchant_city,
+  merchant_risk_rating, merchant_is_online, fraud_label,
+  prior_account_avg_amount, prior_account_std_amount, prior_account_max_amount,
+  account_transaction_sequence, transactions_last_hour, transactions_last_24h,
+  CASE WHEN prior_account_std_amount IS NULL OR prior_account_std_amount = 0 THEN NULL
+       ELSE (amount - prior_account_avg_amount) / prior_account_std_amount END AS amount_z_score,
+  CASE WHEN _n > 0 THEN amount * _n / _total END AS amount_to_prior_avg_ratio,
+  CASE merchant_risk_rating WHEN 'Medium' THEN 2 WHEN 'High' THEN 3 ELSE 1 END AS merchant_risk_score,
+  CASE kyc_risk_rating WHEN 'Medium' THEN 2 WHEN 'High' THEN 3 ELSE 1 END AS kyc_risk_score,
+  country_mismatch_flag, night_transaction_flag, high_risk_merchant_flag, card_not_present_flag,
+  international_card_not_present_flag, velocity_flag, sudden_spend_increase_flag,
+  above_prior_max_flag, prior_unique_merchant_count, new_merchant_flag,
+  (country_mismatch_flag::INT + night_transaction_flag::INT + high_risk_merchant_flag::INT
+   + international_card_not_present_flag::INT + velocity_flag::INT
+   + sudden_spend_increase_flag::INT + above_prior_max_flag::INT + new_merchant_flag::INT)
+   AS triggered_rule_count
+FROM f
+"""

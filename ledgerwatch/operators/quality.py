@@ -50,7 +50,7 @@ def dq_inactive_accounts(transactions: DataFrame, accounts: DataFrame) -> DataFr
 def _orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
              columns: list[str]) -> DataFrame:
     parents = parent.select(F.col(parent_key).alias(child_key)).filter(F.col(child_key).isNotNull())
-    return child.select(*columns).join(parents, child_key, "left_anti")
+    return child.select(*columns).join(parents, child_key, "left_anti").select(*columns)
 
 
 def dq_orphan_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -258,3 +258,90 @@ def issue_summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """check_name, issue_count, passed for a finished audit."""
     rows = [(name, int(counts[name]), int(counts[name]) == 0) for name in ROW_CHECKS]
     return spark.createDataFrame(rows, "check_name string, issue_count bigint, passed boolean")
+
+
+# Reference SQL (DuckDB, over the raw tables registered under their names),
+# stating what each row-level check returns.
+
+DUPLICATE_IDS_SQL = """
+SELECT transaction_id, count(*) AS duplicate_count
+FROM bank_transactions GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+INVALID_AMOUNTS_SQL = """
+SELECT transaction_id, amount FROM bank_transactions WHERE amount IS NULL OR amount <= 0
+"""
+
+MISSING_TIMESTAMPS_SQL = """
+SELECT transaction_id, transaction_ts FROM bank_transactions WHERE transaction_ts IS NULL
+"""
+
+INACTIVE_ACCOUNTS_SQL = """
+SELECT t.transaction_id, t.account_id, a.account_status
+FROM bank_transactions t LEFT JOIN accounts a ON t.account_id = a.account_id
+WHERE a.account_id IS NULL OR a.account_status IS DISTINCT FROM 'Open'
+"""
+
+ORPHAN_ACCOUNTS_SQL = """
+SELECT a.account_id, a.customer_id FROM accounts a
+WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = a.customer_id)
+"""
+
+ORPHAN_ALERTS_SQL = """
+SELECT f.alert_id, f.transaction_id FROM fraud_alerts f
+WHERE NOT EXISTS (SELECT 1 FROM bank_transactions t WHERE t.transaction_id = f.transaction_id)
+"""
+
+ORPHAN_CASES_SQL = """
+SELECT r.case_id, r.alert_id FROM case_reviews r
+WHERE NOT EXISTS (SELECT 1 FROM fraud_alerts f WHERE f.alert_id = r.alert_id)
+"""
+
+INCOMPLETE_CLOSED_CASES_SQL = """
+SELECT case_id, case_status, case_closed_ts, disposition FROM case_reviews
+WHERE case_status = 'Closed' AND (case_closed_ts IS NULL OR disposition IS NULL)
+"""
+
+CLOSED_BEFORE_OPENED_SQL = """
+SELECT case_id, case_opened_ts, case_closed_ts FROM case_reviews
+WHERE case_closed_ts < case_opened_ts
+"""
+
+SCORE_RANGE_SQL = """
+SELECT alert_id, risk_score FROM fraud_alerts WHERE risk_score < 0 OR risk_score > 100
+"""
+
+COUNTRY_CODES_SQL = """
+SELECT 'customers' AS table_name, customer_id AS record_id, country_code FROM customers
+WHERE NOT regexp_full_match(country_code, '[A-Z]{2}')
+UNION ALL
+SELECT 'merchants', merchant_id, country_code FROM merchants
+WHERE NOT regexp_full_match(country_code, '[A-Z]{2}')
+UNION ALL
+SELECT 'bank_transactions', transaction_id, country_code FROM bank_transactions
+WHERE NOT regexp_full_match(country_code, '[A-Z]{2}')
+"""
+
+RECORD_COUNTS_SQL = """
+SELECT * FROM (
+  SELECT 'customers' AS table_name, count(*) AS record_count FROM customers
+  UNION ALL SELECT 'accounts', count(*) FROM accounts
+  UNION ALL SELECT 'merchants', count(*) FROM merchants
+  UNION ALL SELECT 'bank_transactions', count(*) FROM bank_transactions
+  UNION ALL SELECT 'fraud_alerts', count(*) FROM fraud_alerts
+  UNION ALL SELECT 'case_reviews', count(*) FROM case_reviews
+) ORDER BY table_name
+"""
+
+REFERENCE_VALUES_SQL = """
+SELECT 'accounts' AS table_name, account_id AS record_id, 'currency_code' AS check_name,
+       currency_code AS value
+FROM accounts WHERE NOT regexp_full_match(currency_code, '[A-Z]{3}')
+UNION ALL
+SELECT 'bank_transactions', transaction_id, 'currency_code', currency_code
+FROM bank_transactions WHERE NOT regexp_full_match(currency_code, '[A-Z]{3}')
+UNION ALL
+SELECT 'bank_transactions', transaction_id, 'event_after_arrival',
+       strftime(transaction_ts, '%Y-%m-%d %H:%M:%S')
+FROM bank_transactions WHERE transaction_ts > created_at
+"""

@@ -307,3 +307,215 @@ def case_outcome_rates(cases: DataFrame) -> DataFrame:
         safe_ratio("false_positive_cases", "closed_cases").alias("false_positive_rate"),
     ).orderBy("month_start")
 
+
+
+# Reference SQL (DuckDB, over the raw tables registered under their names). Each
+# report reads the rules-only scored stage, built by the chain below.
+def _over_scored(select: str) -> str:
+    from ledgerwatch.operators.cleaning import CLEAN_TRANSACTIONS_SQL
+    from ledgerwatch.operators.features import ENGINEER_FEATURES_SQL
+    from ledgerwatch.operators.scoring import RULES_SCORED_SQL
+
+    return (f"WITH clean AS ({CLEAN_TRANSACTIONS_SQL}), features AS ({ENGINEER_FEATURES_SQL}), "
+            f"scored AS ({RULES_SCORED_SQL}) {select}")
+
+
+
+_FIVE = """count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(24,2)) AS total_amount,
+  avg(final_risk_score) AS avg_risk_score,
+  count(*) FILTER (WHERE risk_band IN ('Critical', 'High')) AS high_risk_count,
+  count(*) FILTER (WHERE fraud_label) AS confirmed_fraud_count"""
+
+_BANDS = "(VALUES ('Critical', 0), ('High', 1), ('Medium', 2), ('Low', 3)) AS b(risk_band, pos)"
+
+EXECUTIVE_SUMMARY_SQL = _over_scored("""
+SELECT metric, value FROM (
+  SELECT 'Total transactions' AS metric, count(*)::DOUBLE AS value, 1 AS pos FROM scored
+  UNION ALL SELECT 'Total transaction value', round(coalesce(sum(amount), 0), 2)::DOUBLE, 2 FROM scored
+  UNION ALL SELECT 'Confirmed fraud transactions', (count(*) FILTER (WHERE fraud_label))::DOUBLE, 3 FROM scored
+  UNION ALL SELECT 'High-risk transactions',
+    (count(*) FILTER (WHERE risk_band IN ('Critical', 'High')))::DOUBLE, 4 FROM scored
+  UNION ALL SELECT 'Average final risk score',
+    round(CAST(avg(final_risk_score) AS DECIMAL(38,10)), 2)::DOUBLE, 5 FROM scored
+  UNION ALL SELECT 'Critical transactions', (count(*) FILTER (WHERE risk_band = 'Critical'))::DOUBLE, 6
+    FROM scored
+) ORDER BY pos
+""")
+
+RISK_BAND_DISTRIBUTION_SQL = _over_scored(f"""
+SELECT b.risk_band, count(s.transaction_id) AS transaction_count
+FROM {_BANDS} LEFT JOIN scored s ON s.risk_band = b.risk_band
+GROUP BY b.risk_band, b.pos ORDER BY b.pos
+""")
+
+REVIEW_PRIORITY_COUNTS_SQL = _over_scored("""
+SELECT p.review_priority, count(s.transaction_id) AS transaction_count
+FROM (VALUES ('Immediate Review', 0), ('Same Day Review', 1), ('Standard Review', 2), ('Monitor', 3))
+  AS p(review_priority, pos)
+LEFT JOIN scored s ON s.review_priority = p.review_priority
+GROUP BY p.review_priority, p.pos ORDER BY p.pos
+""")
+
+BAND_FRAUD_PRECISION_SQL = _over_scored(f"""
+SELECT b.risk_band, count(s.transaction_id) AS transactions,
+  count(s.transaction_id) FILTER (WHERE s.fraud_label) AS confirmed_fraud,
+  CASE WHEN count(s.transaction_id) > 0 THEN
+    (count(s.transaction_id) FILTER (WHERE s.fraud_label))::DOUBLE / count(s.transaction_id) END
+    AS fraud_share
+FROM {_BANDS} LEFT JOIN scored s ON s.risk_band = b.risk_band
+GROUP BY b.risk_band, b.pos ORDER BY b.pos
+""")
+
+CUSTOMER_RISK_SUMMARY_SQL = _over_scored(f"""
+SELECT customer_id, customer_name, customer_segment, kyc_risk_rating, {_FIVE}
+FROM scored GROUP BY ALL ORDER BY high_risk_count DESC, avg_risk_score DESC
+""")
+
+MERCHANT_CATEGORY_SUMMARY_SQL = _over_scored(f"""
+SELECT merchant_category, merchant_risk_rating, {_FIVE}
+FROM scored GROUP BY ALL ORDER BY high_risk_count DESC, avg_risk_score DESC
+""")
+
+DAILY_RISK_SUMMARY_SQL = _over_scored("""
+SELECT transaction_date, count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(24,2)) AS total_amount,
+  count(*) FILTER (WHERE risk_band IN ('Critical', 'High')) AS high_risk_count,
+  count(*) FILTER (WHERE fraud_label) AS confirmed_fraud_count,
+  avg(final_risk_score) AS avg_risk_score
+FROM scored GROUP BY transaction_date ORDER BY transaction_date
+""")
+
+DAILY_TREND_SQL = _over_scored("""
+SELECT transaction_date, count(*) AS transactions,
+  count(*) FILTER (WHERE risk_band IN ('Critical', 'High')) AS high_risk,
+  count(*) FILTER (WHERE fraud_label) AS confirmed_fraud
+FROM scored GROUP BY transaction_date ORDER BY transaction_date
+""")
+
+TOP_RISK_CATEGORIES_SQL = _over_scored("""
+SELECT merchant_category, count(*) AS transaction_count, avg(final_risk_score) AS avg_risk_score
+FROM scored GROUP BY merchant_category
+ORDER BY avg_risk_score DESC, merchant_category LIMIT 10
+""")
+
+TOP_RISK_TRANSACTIONS_SQL = _over_scored("""
+SELECT transaction_id, customer_name || ' #' || CAST(transaction_id AS VARCHAR) AS label, final_risk_score
+FROM scored ORDER BY final_risk_score DESC, transaction_id LIMIT 10
+""")
+
+HEADLINE_INSIGHTS_SQL = _over_scored("""
+SELECT t.*, c.customer_name AS top_customer_name, c.avg_score AS top_customer_avg_score,
+  g.merchant_category AS top_category, g.avg_score AS top_category_avg_score
+FROM (SELECT count(*) AS total_transactions,
+        CAST(coalesce(sum(amount), 0) AS DECIMAL(24,2)) AS total_value,
+        count(*) FILTER (WHERE risk_band IN ('Critical', 'High')) AS high_risk_transactions,
+        count(*) FILTER (WHERE fraud_label) AS confirmed_fraud,
+        coalesce((count(*) FILTER (WHERE fraud_label))::DOUBLE / nullif(count(*), 0), 0) AS fraud_rate
+      FROM scored) t
+LEFT JOIN (SELECT customer_name, avg(final_risk_score) AS avg_score FROM scored
+           GROUP BY customer_name ORDER BY avg_score DESC, customer_name LIMIT 1) c ON true
+LEFT JOIN (SELECT merchant_category, avg(final_risk_score) AS avg_score FROM scored
+           GROUP BY merchant_category ORDER BY avg_score DESC, merchant_category LIMIT 1) g ON true
+""")
+
+CATEGORY_SCORE_SUMMARY_SQL = _over_scored("""
+SELECT merchant_category, count(*) AS transactions, avg(final_risk_score) AS avg_risk_score,
+  count(*) FILTER (WHERE fraud_label) AS confirmed_fraud
+FROM scored GROUP BY merchant_category ORDER BY avg_risk_score DESC
+""")
+
+KPI_MEASURES_SQL = _over_scored("""
+SELECT count(*) AS total_transactions,
+  CAST(sum(amount) AS DECIMAL(24,2)) AS total_transaction_value,
+  count(*) FILTER (WHERE risk_band IN ('Critical', 'High')) AS high_risk_transactions,
+  count(*) FILTER (WHERE fraud_label) AS confirmed_fraud_transactions,
+  (count(*) FILTER (WHERE fraud_label))::DOUBLE / nullif(count(*), 0) AS fraud_rate,
+  avg(final_risk_score) AS average_risk_score,
+  count(*) FILTER (WHERE risk_band = 'Critical') AS critical_transaction_count,
+  (count(*) FILTER (WHERE risk_band IN ('Critical', 'High')))::DOUBLE / nullif(count(*), 0)
+    AS high_risk_review_share
+FROM scored
+""")
+
+SLICE_REVIEW_QUEUE_SQL = _over_scored("""
+SELECT transaction_id, customer_name, amount, merchant_category, final_risk_score, risk_band,
+  recommended_action
+FROM scored WHERE risk_band IN ('Critical', 'High')
+ORDER BY final_risk_score DESC, transaction_id
+""")
+
+TOP_RISK_CUSTOMERS_SQL = _over_scored(f"""
+SELECT * FROM (
+  SELECT customer_id, customer_name, customer_segment, kyc_risk_rating, {_FIVE}
+  FROM scored GROUP BY ALL)
+ORDER BY avg_risk_score DESC, customer_id LIMIT 10
+""")
+
+RULE_FLAG_MATRIX_SQL = _over_scored("""
+SELECT merchant_category, transaction_channel, count(*) AS transactions,
+  count(*) FILTER (WHERE country_mismatch_flag) AS country_mismatch_count,
+  count(*) FILTER (WHERE night_transaction_flag) AS night_transaction_count,
+  count(*) FILTER (WHERE high_risk_merchant_flag) AS high_risk_merchant_count,
+  count(*) FILTER (WHERE card_not_present_flag) AS card_not_present_count,
+  count(*) FILTER (WHERE international_card_not_present_flag) AS international_card_not_present_count,
+  count(*) FILTER (WHERE velocity_flag) AS velocity_count,
+  count(*) FILTER (WHERE sudden_spend_increase_flag) AS sudden_spend_increase_count,
+  count(*) FILTER (WHERE above_prior_max_flag) AS above_prior_max_count,
+  count(*) FILTER (WHERE new_merchant_flag) AS new_merchant_count
+FROM features GROUP BY merchant_category, transaction_channel
+""")
+
+MERCHANT_RISK_RANKING_SQL = _over_scored(f"""
+SELECT merchant_id, merchant_name, merchant_category, merchant_risk_rating, {_FIVE}
+FROM scored WHERE merchant_id IS NOT NULL GROUP BY ALL
+ORDER BY high_risk_count DESC, avg_risk_score DESC, merchant_id
+""")
+
+MONTHLY_FRAUD_TREND_SQL = _over_scored("""
+, m AS (
+  SELECT date_trunc('month', transaction_date)::DATE AS month_start, count(*) AS transaction_count,
+    CAST(sum(amount) AS DECIMAL(24,2)) AS total_amount,
+    count(*) FILTER (WHERE fraud_label) AS confirmed_fraud_count,
+    count(*) FILTER (WHERE risk_band IN ('Critical', 'High')) AS high_risk_count,
+    avg(final_risk_score) AS avg_risk_score
+  FROM scored GROUP BY 1)
+SELECT m.month_start, m.transaction_count, m.total_amount, m.confirmed_fraud_count,
+  m.confirmed_fraud_count::DOUBLE / m.transaction_count AS fraud_rate, m.high_risk_count,
+  m.avg_risk_score, m.transaction_count - p.transaction_count AS transaction_count_change
+FROM m LEFT JOIN m p ON p.month_start = m.month_start - INTERVAL 1 MONTH
+ORDER BY m.month_start
+""")
+
+FRAUD_BY_COUNTRY_CHANNEL_SQL = _over_scored("""
+SELECT transaction_country, transaction_channel, count(*) AS transaction_count,
+  CAST(sum(amount) AS DECIMAL(24,2)) AS total_amount,
+  count(*) FILTER (WHERE fraud_label) AS confirmed_fraud_count,
+  (count(*) FILTER (WHERE fraud_label))::DOUBLE / count(*) AS fraud_rate,
+  count(*) FILTER (WHERE risk_band IN ('Critical', 'High')) AS high_risk_count
+FROM scored GROUP BY transaction_country, transaction_channel
+""")
+
+ALERT_SCORE_AGREEMENT_SQL = _over_scored("""
+SELECT f.alert_severity, count(*) AS alert_count,
+  count(*) FILTER (WHERE s.risk_band IN ('Critical', 'High')) AS high_risk_count,
+  (count(*) FILTER (WHERE s.risk_band IN ('Critical', 'High')))::DOUBLE / count(*) AS agreement_share,
+  avg(s.final_risk_score) AS avg_final_risk_score,
+  avg(f.risk_score)::DOUBLE AS avg_alert_risk_score
+FROM fraud_alerts f JOIN scored s ON f.transaction_id = s.transaction_id
+GROUP BY f.alert_severity
+""")
+
+CASE_OUTCOME_RATES_SQL = """
+SELECT date_trunc('month', case_opened_ts)::DATE AS month_start, count(*) AS cases,
+  count(*) FILTER (WHERE case_status = 'Closed') AS closed_cases,
+  (count(*) FILTER (WHERE case_status = 'Closed'))::DOUBLE / count(*) AS completion_rate,
+  count(*) FILTER (WHERE case_status = 'Closed' AND disposition = 'False Positive') AS false_positive_cases,
+  count(*) FILTER (WHERE case_status = 'Closed' AND disposition = 'Confirmed Fraud') AS confirmed_fraud_cases,
+  (count(*) FILTER (WHERE case_status = 'Closed' AND disposition = 'False Positive'))::DOUBLE
+    / nullif(count(*) FILTER (WHERE case_status = 'Closed'), 0) AS false_positive_rate
+FROM case_reviews GROUP BY 1 ORDER BY 1
+"""
+
+SCORED_STAGE_SQL = _over_scored("SELECT * FROM scored")
+HIGH_RISK_QUEUE_SQL = _over_scored("SELECT * FROM scored WHERE risk_band IN ('Critical', 'High')")
+FEATURE_STAGE_SQL = _over_scored("SELECT * FROM features")
+CLEAN_STAGE_SQL = _over_scored("SELECT * FROM clean")

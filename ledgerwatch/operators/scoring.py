@@ -96,3 +96,41 @@ def score_transactions(features: DataFrame, settings: RuleSettings = DEFAULT_SET
         F.col("rule_based_risk_score"), F.col("isolation_forest_score"),
         F.col("isolation_forest_available")))
     return add_review_routing(scored).select(*SCORED_COLUMNS)
+
+
+# Reference SQL (DuckDB): the rules-only scored stage over the feature stage (``features``).
+RULES_SCORED_SQL = """
+WITH r AS (
+  SELECT f.*,
+    round(least(greatest(10
+      + CASE WHEN country_mismatch_flag THEN 10 ELSE 0 END
+      + CASE WHEN night_transaction_flag THEN 8 ELSE 0 END
+      + CASE WHEN high_risk_merchant_flag THEN 15 ELSE 0 END
+      + CASE WHEN international_card_not_present_flag THEN 15 ELSE 0 END
+      + CASE WHEN velocity_flag THEN 12 ELSE 0 END
+      + CASE WHEN sudden_spend_increase_flag THEN 15 ELSE 0 END
+      + CASE WHEN above_prior_max_flag THEN 8 ELSE 0 END
+      + CASE WHEN new_merchant_flag THEN 7 ELSE 0 END
+      + CASE WHEN coalesce(amount_to_prior_avg_ratio, 1) >= 10 THEN 15
+             WHEN coalesce(amount_to_prior_avg_ratio, 1) >= 5 THEN 10
+             WHEN coalesce(amount_to_prior_avg_ratio, 1) >= 3 THEN 5 ELSE 0 END
+      + CASE WHEN coalesce(amount_z_score, 0) >= 5 THEN 10
+             WHEN coalesce(amount_z_score, 0) >= 3 THEN 5 ELSE 0 END, 0), 100), 2)::DOUBLE
+      AS rule_based_risk_score
+  FROM features f
+), b AS (
+  SELECT *, CAST(NULL AS DOUBLE) AS isolation_forest_score, false AS isolation_forest_anomaly_flag,
+    false AS isolation_forest_available, rule_based_risk_score AS final_risk_score,
+    CASE WHEN rule_based_risk_score >= 80 THEN 'Critical' WHEN rule_based_risk_score >= 65 THEN 'High'
+         WHEN rule_based_risk_score >= 40 THEN 'Medium' ELSE 'Low' END AS risk_band
+  FROM r
+)
+SELECT *,
+  CASE risk_band WHEN 'Critical' THEN 'Immediate Review' WHEN 'High' THEN 'Same Day Review'
+       WHEN 'Medium' THEN 'Standard Review' ELSE 'Monitor' END AS review_priority,
+  CASE risk_band WHEN 'Critical' THEN 'Block or hold transaction and contact customer'
+       WHEN 'High' THEN 'Queue for fraud analyst review'
+       WHEN 'Medium' THEN 'Monitor customer and merchant behavior'
+       ELSE 'No immediate action' END AS recommended_action
+FROM b
+"""

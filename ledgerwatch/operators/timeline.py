@@ -164,8 +164,11 @@ def sample_std(n: Column, total: Column, squares: Column) -> Column:
 
 
 def mean(n: Column, total: Column) -> Column:
-    """Mean as double from an exact decimal total; null at n = 0."""
-    return F.when(n > 0, (total / n.cast("decimal(20,0)")).cast("double"))
+    """Mean as double from an exact decimal total; null at n = 0.
+
+    The total is narrowed to decimal(24,2) first so the quotient keeps 16 places.
+    """
+    return F.when(n > 0, (total.cast("decimal(24,2)") / n.cast("decimal(20,0)")).cast("double"))
 
 
 def facts_with_probes(facts: DataFrame, tl: Timeline, probe_times: dict[str, Column],

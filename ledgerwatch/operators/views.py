@@ -102,7 +102,8 @@ def recent_account_history(transactions: DataFrame,
     cnt = F.col("_recent_values")
     stats = recent.select(
         KEY, "_seq", "_recent_values", "_recent_total",
-        F.when(cnt > 0, (F.col("_recent_total") / cnt.cast("decimal(20,0)")).cast("double"))
+        F.when(cnt > 0, (F.col("_recent_total").cast("decimal(24,2)")
+                         / cnt.cast("decimal(20,0)")).cast("double"))
         .alias("prior_avg_amount"),
         sample_std(cnt, F.col("_recent_total"), F.col("_recent_squares")).alias("prior_std_amount"),
         "transactions_last_hour", "transactions_last_24h",
@@ -131,7 +132,8 @@ def transaction_risk_features(transactions: DataFrame, accounts: DataFrame, cust
         .join(merch, "merchant_id", "left")
     )
     cnt = F.col("_recent_values")
-    diff = (F.col("amount") - F.col("_recent_total") / cnt.cast("decimal(20,0)")).cast("double")
+    diff = (F.col("amount")
+            - F.col("_recent_total").cast("decimal(24,2)") / cnt.cast("decimal(20,0)")).cast("double")
     std = F.col("prior_std_amount")
     rating = F.coalesce(F.col("_m_rating"), F.lit(NO_MERCHANT_RATING))
     out = joined.withColumns({
@@ -304,3 +306,111 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame],
         df.createOrReplaceTempView(name)
     return views
 
+
+
+# Reference SQL (DuckDB, over the raw tables registered under their names).
+# Rounding goes through DECIMAL so that halves round away from zero.
+
+RISK_FEATURES_SQL = """
+WITH h AS (
+  SELECT t.*,
+    sum(amount) OVER w10 AS recent_total,
+    count(amount) OVER w10 AS recent_values,
+    stddev_samp(amount) OVER w10 AS recent_std,
+    count(*) OVER (PARTITION BY account_id ORDER BY transaction_ts
+                   RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS transactions_last_hour,
+    count(*) OVER (PARTITION BY account_id ORDER BY transaction_ts
+                   RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS transactions_last_24h
+  FROM bank_transactions t
+  WHERE transaction_ts IS NOT NULL
+  WINDOW w10 AS (PARTITION BY account_id ORDER BY transaction_ts, transaction_id, created_at
+                 ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+)
+SELECT h.transaction_id, h.transaction_ts, CAST(h.transaction_ts AS DATE) AS transaction_date,
+  c.customer_id, c.first_name || ' ' || c.last_name AS customer_name, c.customer_segment,
+  c.kyc_risk_rating, a.account_id, a.account_type, h.merchant_id,
+  coalesce(m.merchant_name, 'Peer / Bank Transfer') AS merchant_name,
+  coalesce(m.merchant_category, 'Transfer') AS merchant_category,
+  coalesce(m.merchant_risk_rating, 'Low') AS merchant_risk_rating,
+  h.amount, h.currency_code, h.transaction_type, h.transaction_channel, h.transaction_status,
+  h.country_code AS transaction_country, c.country_code AS customer_country,
+  h.city AS transaction_city, h.device_id, h.is_international, h.is_card_present,
+  CASE WHEN h.recent_std IS NULL OR h.recent_std = 0 THEN NULL
+       ELSE round(CAST((h.amount - h.recent_total / h.recent_values) / h.recent_std AS DECIMAL(38,10)), 2)
+  END::DOUBLE AS amount_z_score,
+  CASE WHEN h.recent_values > 0 THEN h.recent_total / h.recent_values END AS prior_avg_amount,
+  h.transactions_last_hour, h.transactions_last_24h,
+  coalesce(h.country_code <> c.country_code, false) AS country_mismatch_flag,
+  coalesce(hour(h.transaction_ts) BETWEEN 0 AND 5, false) AS night_transaction_flag,
+  coalesce(m.merchant_risk_rating, 'Low') = 'High' AS high_risk_merchant_flag,
+  coalesce(h.recent_values > 0 AND h.amount * h.recent_values >= 3 * h.recent_total, false)
+    AS sudden_spend_increase_flag,
+  h.transactions_last_hour >= 3 AS velocity_flag,
+  h.fraud_label
+FROM h
+JOIN accounts a ON h.account_id = a.account_id
+JOIN customers c ON a.customer_id = c.customer_id
+LEFT JOIN merchants m ON h.merchant_id = m.merchant_id
+"""
+
+FRAUD_OVERVIEW_DAILY_SQL = """
+SELECT CAST(t.transaction_ts AS DATE) AS transaction_date,
+  count(*) AS transaction_count,
+  CAST(sum(t.amount) AS DECIMAL(24,2)) AS total_transaction_amount,
+  count(f.alert_id) AS flagged_transaction_count,
+  count(*) FILTER (WHERE t.fraud_label) AS confirmed_fraud_transaction_count,
+  round(CAST(count(f.alert_id) / count(*) AS DECIMAL(38,10)), 4)::DOUBLE AS alert_rate,
+  round(CAST(count(*) FILTER (WHERE t.fraud_label) / count(*) AS DECIMAL(38,10)), 4)::DOUBLE AS fraud_rate,
+  round(CAST(avg(f.risk_score) AS DECIMAL(38,10)), 2)::DOUBLE AS avg_alert_risk_score
+FROM bank_transactions t LEFT JOIN fraud_alerts f ON t.transaction_id = f.transaction_id
+GROUP BY 1 ORDER BY 1
+"""
+
+CUSTOMER_RISK_PROFILE_SQL = """
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name, c.country_code, c.city,
+  c.customer_segment, c.kyc_risk_rating,
+  count(DISTINCT a.account_id) AS account_count,
+  count(t.transaction_id) AS transaction_count,
+  CAST(coalesce(sum(t.amount), 0) AS DECIMAL(24,2)) AS total_transaction_amount,
+  count(f.alert_id) AS alert_count,
+  count(*) FILTER (WHERE t.fraud_label) AS confirmed_fraud_count,
+  round(CAST(avg(f.risk_score) AS DECIMAL(38,10)), 2)::DOUBLE AS avg_alert_risk_score,
+  max(t.transaction_ts) AS latest_transaction_ts
+FROM customers c
+LEFT JOIN accounts a ON c.customer_id = a.customer_id
+LEFT JOIN bank_transactions t ON a.account_id = t.account_id
+LEFT JOIN fraud_alerts f ON t.transaction_id = f.transaction_id
+GROUP BY ALL
+"""
+
+MERCHANT_RISK_SUMMARY_SQL = """
+SELECT m.merchant_id, m.merchant_name, m.merchant_category, m.country_code, m.city,
+  m.merchant_risk_rating, m.is_online,
+  count(t.transaction_id) AS transaction_count,
+  CAST(coalesce(sum(t.amount), 0) AS DECIMAL(24,2)) AS total_transaction_amount,
+  count(f.alert_id) AS alert_count,
+  count(*) FILTER (WHERE t.fraud_label) AS confirmed_fraud_count,
+  round(CAST(avg(f.risk_score) AS DECIMAL(38,10)), 2)::DOUBLE AS avg_alert_risk_score
+FROM merchants m
+LEFT JOIN bank_transactions t ON m.merchant_id = t.merchant_id
+LEFT JOIN fraud_alerts f ON t.transaction_id = f.transaction_id
+GROUP BY ALL
+"""
+
+CASE_REVIEW_TRACKER_SQL = """
+SELECT r.case_id, r.alert_id, f.transaction_id, c.customer_id,
+  c.first_name || ' ' || c.last_name AS customer_name,
+  coalesce(m.merchant_name, 'Peer / Bank Transfer') AS merchant_name,
+  t.transaction_ts, t.amount, t.currency_code, f.alert_type, f.alert_severity, f.risk_score,
+  f.alert_status, r.assigned_analyst, r.case_opened_ts, r.case_closed_ts, r.case_status,
+  r.disposition,
+  round(CAST(epoch_us(r.case_closed_ts) - epoch_us(r.case_opened_ts) AS DECIMAL(38,6))
+        / 3600000000, 2)::DOUBLE AS hours_to_close,
+  r.recovery_amount
+FROM case_reviews r
+JOIN fraud_alerts f ON r.alert_id = f.alert_id
+JOIN bank_transactions t ON f.transaction_id = t.transaction_id
+JOIN accounts a ON t.account_id = a.account_id
+JOIN customers c ON a.customer_id = c.customer_id
+LEFT JOIN merchants m ON t.merchant_id = m.merchant_id
+"""

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.settings import RATING_SCORES, RISK_BANDS, REVIEW_ROUTING
 
-# Unicode white space (Java's Unicode \\s) plus the ASCII separator controls.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# Characters removed from the ends of text: Unicode white space (tab, line
+# breaks, no-break and other space separators) plus the ASCII separator controls.
+EDGE_SPACE = "".join(chr(c) for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+))
 
 
 def col(c) -> Column:
@@ -23,7 +27,7 @@ def col(c) -> Column:
 
 def strip_text(c) -> Column:
     """Remove leading and trailing Unicode white space; case is kept."""
-    return F.regexp_replace(col(c), _EDGE_SPACE, "")
+    return F.btrim(col(c), F.lit(EDGE_SPACE))
 
 
 def clean_text(c) -> Column:

@@ -70,8 +70,11 @@ def enrich_transactions(transactions: DataFrame, accounts: DataFrame, customers:
         "device_id", "ip_address", "is_international", "is_card_present", "fraud_label",
         "created_at",
     )
+    # The account dimension grows with the data, so it is the hash-build side of a
+    # shuffled join, never a broadcast of the transactions; merchants are a small
+    # shared dimension that the optimiser broadcasts by size.
     return (
-        txns.join(account_dimension(accounts, customers), "account_id", "inner")
+        txns.join(account_dimension(accounts, customers).hint("shuffle_hash"), "account_id", "inner")
         .join(merchant_dimension(merchants), "merchant_id", "left")
     )
 

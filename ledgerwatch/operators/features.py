@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import flag_sum, is_true, rating_score
 from ledgerwatch.operators.timeline import (
-    PEAK, ROWS, SIDE, SQUARES, TOTAL, VALS, Timeline, facts_with_probes, hot_keys, mean,
-    probe_results, running_totals, sample_std,
+    PEAK, ROWS, SQUARES, TOTAL, VALS, hot_keys, mean, money_measures, running_totals, sample_std,
 )
 from ledgerwatch.settings import DEFAULT_SETTINGS, RuleSettings
 from ledgerwatch.sources.schemas import FEATURE_COLUMNS
@@ -60,55 +59,81 @@ def first_use(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     )
 
 
+# Kinds of rows in one ordered history pass.
+PROBE, FACT, FIRST = 0, 1, 2
+
+
 def ordered_history(df: DataFrame, key: str, settings: RuleSettings = DEFAULT_SETTINGS,
                     ranges: tuple[int, ...] = (), first_value: str | None = None) -> DataFrame:
-    """History of each transaction within its ``key``, keyed by transaction id.
+    """History of each transaction within its ``key``, one row per transaction id.
 
     Rows of a key are ordered by event time, then transaction id. Output
-    columns: ``seq`` (position from 1); ``prior_rows``, ``prior_total``,
-    ``prior_squares``, ``prior_peak`` over earlier rows; with ``first_value``,
-    ``is_first`` and ``prior_firsts`` (earlier first uses); for each range of
-    ``s`` seconds, ``rows_{s}`` and ``total_{s}``: rows of the key not after
-    this one whose time is at most ``s`` seconds before it, and their amount.
+    columns: ``seq`` (position from 1); ``prior_rows``, ``prior_values``,
+    ``prior_total``, ``prior_squares``, ``prior_peak`` over earlier rows; with
+    ``first_value``, ``is_first`` (first row of the key with that non-null
+    value) and ``prior_firsts`` (earlier first uses, i.e. distinct earlier
+    values); for each range of ``s`` seconds, ``rows_{s}`` and ``total_{s}``:
+    rows of the key not after this one whose time is at most ``s`` seconds
+    before it, and their amount.
+
+    One ordered pass holds three kinds of rows: the transactions, a marker at
+    each first use of a value (from an aggregation, placed right after its
+    transaction), and a probe per transaction and range at ``t - s`` (placed
+    before any transaction of equal time). One aggregation by transaction id
+    then gathers every result.
     """
-    tl = Timeline(key=key, ts=TS, order=(ID,), amount="amount")
-    cols = [key, TS, ID, "amount"] + ([first_value] if first_value else [])
-    facts = df.select(*cols)
-    extra: dict[str, Column] = {}
+    cols = [key, TS, ID, "amount"]
+    facts = df.select(*cols).withColumn("_kind", F.lit(FACT)).withColumn("_probe", F.lit(0))
+    parts = [facts]
     if first_value:
-        facts = first_use(facts, key, first_value, "is_first")
-        extra["_firsts"] = F.col("is_first")
-    probe_times = {f"_p{s}": F.col(TS) - F.make_dt_interval(secs=F.lit(s)) for s in ranges}
-    rows = facts_with_probes(facts, tl, probe_times, carry=facts.columns)
-    hot = hot_keys(facts, key, settings)
-    totals = running_totals(rows, tl, hot, settings, extra)
-
-    out = totals.filter(F.col(SIDE) == 1).select(
-        *facts.columns,
-        (F.col(ROWS) + 1).alias("seq"),
-        F.col(ROWS).alias("prior_rows"),
-        F.col(VALS).alias("prior_values"),
-        F.col(TOTAL).alias("prior_total"),
-        F.col(SQUARES).alias("prior_squares"),
-        F.col(PEAK).alias("prior_peak"),
-        *([F.col("_firsts").alias("prior_firsts")] if first_value else []),
+        first = (
+            df.filter(F.col(first_value).isNotNull())
+            .groupBy(key, first_value)
+            .agg(F.min(F.struct(F.col(TS), F.col(ID))).alias("_first"))
+        )
+        parts.append(first.select(
+            key, F.col("_first")[TS].alias(TS), F.col("_first")[ID].alias(ID),
+            F.lit(None).cast("decimal(14,2)").alias("amount"),
+            F.lit(FIRST).alias("_kind"), F.lit(0).alias("_probe")))
+    for s in ranges:
+        parts.append(df.select(
+            key, (F.col(TS) - F.make_dt_interval(secs=F.lit(s))).alias(TS), ID,
+            F.lit(None).cast("decimal(14,2)").alias("amount"),
+            F.lit(PROBE).alias("_kind"), F.lit(s).alias("_probe")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+
+    kind = F.col("_kind")
+    measures = money_measures(F.col("amount"), kind == FACT)
+    measures["_firsts"] = ("sum", (kind == FIRST).cast("long"))
+    order = [F.when(kind == PROBE, 0).otherwise(1), ID, kind]
+    totals = running_totals(rows, key, TS, order, hot_keys(facts, key, settings), measures, settings)
+
+    def fact_value(c: str) -> Column:
+        return F.max(F.when(kind == FACT, F.col(c)))
+
+    def probe_value(s: int, c: str) -> Column:
+        return F.max(F.when((kind == PROBE) & (F.col("_probe") == s), F.col(c)))
+
+    gathered = totals.groupBy(ID).agg(
+        fact_value(key).alias(key), fact_value(TS).alias(TS), fact_value("amount").alias("amount"),
+        fact_value(ROWS).alias("prior_rows"), fact_value(VALS).alias("prior_values"),
+        fact_value(TOTAL).alias("prior_total"), fact_value(SQUARES).alias("prior_squares"),
+        fact_value(PEAK).alias("prior_peak"), fact_value("_firsts").alias("prior_firsts"),
+        F.max(kind == FIRST).alias("is_first"),
+        *[probe_value(s, ROWS).alias(f"_before_rows_{s}") for s in ranges],
+        *[probe_value(s, TOTAL).alias(f"_before_total_{s}") for s in ranges],
     )
+    out = gathered.withColumn("seq", F.col("prior_rows") + 1)
     for s in ranges:
-        name = f"_p{s}"
-        found = probe_results(totals, tl, name, [ROWS, TOTAL])
-        out = (
-            out.withColumn("_at", F.col(TS) - F.make_dt_interval(secs=F.lit(s)))
-            .join(found, (F.col(key) == F.col("_probe_key")) & (F.col("_at") == F.col("_probe_ts")),
-                  "left")
-            .drop("_at", "_probe_key", "_probe_ts")
-            .withColumn(f"rows_{s}", F.col("seq") - F.coalesce(F.col(name + ROWS), F.lit(0)))
-            .withColumn(
-                f"total_{s}",
-                F.coalesce(F.col("prior_total"), F.lit(0)) + F.col("amount")
-                - F.coalesce(F.col(name + TOTAL), F.lit(0)),
-            )
-            .drop(name + ROWS, name + TOTAL)
-        )
+        out = out.withColumns({
+            f"rows_{s}": F.col("seq") - F.coalesce(F.col(f"_before_rows_{s}"), F.lit(0)),
+            f"total_{s}": F.coalesce(F.col("prior_total"), F.lit(0)) + F.col("amount")
+            - F.coalesce(F.col(f"_before_total_{s}"), F.lit(0)),
+        }).drop(f"_before_rows_{s}", f"_before_total_{s}")
+    if not first_value:
+        out = out.drop("prior_firsts", "is_first")
     return out
 
 

@@ -20,8 +20,9 @@ time chunks:
 Counts over time ranges ("rows in the hour before t") are answered with probe
 rows: a probe at time x placed among the facts collects the totals of the facts
 before it, so ``count in [t - d, t] = running count at t - count before t - d``.
-Probe results are keyed by (key, probe time) and joined back on that pair,
-which spreads a hot key evenly over the join.
+Callers union probes (and any other marker rows) into the same ordered pass and
+gather each row's results afterwards with one aggregation, instead of joining
+results back one by one.
 
 Money is summed exactly in cents (decimals), so sample variances are computed
 as ``(n * sum(x^2) - sum(x)^2) / (n (n - 1))`` without cancellation error, and
@@ -30,8 +31,6 @@ a constant history gives a deviation of exactly 0.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +43,6 @@ def _epoch() -> Column:
 
 # Column names used internally; all start with an underscore and are dropped.
 CHUNK = "_chunk"
-SIDE = "_side"          # 0: probe before facts at equal time, 1: fact, 2: probe after facts
 ROWS = "_rows"          # number of fact rows
 VALS = "_vals"          # number of non-null amounts
 TOTAL = "_total"        # sum of amounts (decimal)
@@ -82,77 +80,65 @@ def cents(amount: Column) -> Column:
     return (amount * F.lit(100)).cast("decimal(16,0)")
 
 
-def _measures(amount: str, is_fact: Column) -> dict[str, Column]:
-    value = F.when(is_fact, F.col(amount))
+def money_measures(amount: Column, counted: Column) -> dict[str, tuple[str, Column]]:
+    """Row count, value count, exact total, exact sum of squared cents and maximum of
+    ``amount`` over the rows where ``counted`` holds."""
+    value = F.when(counted, amount)
     return {
-        ROWS: is_fact.cast("long"),
-        VALS: value.isNotNull().cast("long"),
-        TOTAL: value,
-        SQUARES: (cents(value) * cents(value)).cast("decimal(38,0)"),
-        PEAK: value,
+        ROWS: ("sum", counted.cast("long")),
+        VALS: ("sum", value.isNotNull().cast("long")),
+        TOTAL: ("sum", value),
+        SQUARES: ("sum", (cents(value) * cents(value)).cast("decimal(38,0)")),
+        PEAK: ("max", value),
     }
 
 
-def _combine(prefix: Column, within: Column, name: str) -> Column:
-    if name == PEAK:
-        return F.greatest(prefix, within)
-    return F.coalesce(prefix, F.lit(0)) + F.coalesce(within, F.lit(0))
-
+def _agg(kind: str, expr: Column) -> Column:
+    return F.max(expr) if kind == "max" else F.sum(expr)
 
-@dataclass(frozen=True)
-class Timeline:
-    """Names of the key, time and tie-break columns of one ordered history."""
 
-    key: str
-    ts: str
-    order: tuple[str, ...]
-    amount: str
+def _combine(kind: str, prefix: Column, within: Column) -> Column:
+    if kind == "max":
+        return F.greatest(prefix, within)
+    return F.coalesce(prefix, F.lit(0)) + F.coalesce(within, F.lit(0))
 
 
-def running_totals(rows: DataFrame, tl: Timeline, hot: DataFrame,
-                   settings: RuleSettings = DEFAULT_SETTINGS,
-                   extra: dict[str, Column] | None = None) -> DataFrame:
-    """Exclusive running totals of the fact rows before each row.
+def running_totals(rows: DataFrame, key: str, ts: str, order: list, hot: DataFrame,
+                   measures: dict[str, tuple[str, Column]],
+                   settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add, for every measure, its running aggregate over the rows strictly before
+    each row of its key, in the order (``ts``, ``*order``).
 
-    ``rows`` holds facts (``_side`` = 1) and optionally probes (``_side`` 0 or
-    2). Rows of a key are ordered by time, then ``_side``, then ``tl.order``.
-    Adds ``_rows``, ``_vals``, ``_total``, ``_squares`` and ``_peak`` totals of
-    the facts strictly before each row, in that order, plus one running sum
-    per ``extra`` column expression (summed over facts only).
+    ``measures`` maps an output column to ("sum" or "max", expression); rows that
+    should not contribute give the expression null or 0. Rows of hot keys are
+    split into time chunks (see the module notes).
     """
-    is_fact = F.col(SIDE) == 1
-    chunked = with_chunks(rows, tl.key, tl.ts, hot, settings)
-    measures = _measures(tl.amount, is_fact)
-    for name, expr in (extra or {}).items():
-        measures[name] = F.when(is_fact, expr.cast("long")).otherwise(F.lit(0).cast("long"))
-
-    # Every chunk holding a fact or a probe gets a row, so a probe in a chunk
-    # without facts still sees the totals of all earlier chunks.
+    chunked = with_chunks(rows, key, ts, hot, settings)
+    # Every chunk holding any row gets a prefix row, so a row in a chunk without
+    # contributing rows still sees the totals of all earlier chunks.
     per_chunk = (
         chunked.filter(F.col(CHUNK) != 0)
-        .groupBy(tl.key, CHUNK)
-        .agg(*[(F.max(e) if n == PEAK else F.sum(e)).alias(n) for n, e in measures.items()])
+        .groupBy(key, CHUNK)
+        .agg(*[_agg(kind, e).alias(n) for n, (kind, e) in measures.items()])
     )
-    earlier_chunks = Window.partitionBy(tl.key).orderBy(CHUNK).rowsBetween(
+    earlier_chunks = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(
         Window.unboundedPreceding, -1)
     chunk_prefix = per_chunk.select(
-        tl.key, CHUNK,
-        *[(F.max(F.col(n)) if n == PEAK else F.sum(F.col(n))).over(earlier_chunks)
-          .alias("_pre" + n) for n in measures],
+        key, CHUNK,
+        *[_agg(kind, F.col(n)).over(earlier_chunks).alias("_pre" + n)
+          for n, (kind, _) in measures.items()],
     )
-
     within = (
-        Window.partitionBy(tl.key, CHUNK)
-        .orderBy(tl.ts, SIDE, *tl.order)
+        Window.partitionBy(key, CHUNK)
+        .orderBy(ts, *order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    joined = chunked.join(chunk_prefix, [tl.key, CHUNK], "left")
-    running = {}
-    for name, expr in measures.items():
-        agg = F.max(expr) if name == PEAK else F.sum(expr)
-        running[name] = _combine(F.col("_pre" + name), agg.over(within), name)
-    out = joined.withColumns(running)
-    return out.drop(*["_pre" + n for n in measures])
+    joined = chunked.join(chunk_prefix, [key, CHUNK], "left")
+    running = {
+        n: _combine(kind, F.col("_pre" + n), _agg(kind, e).over(within))
+        for n, (kind, e) in measures.items()
+    }
+    return joined.withColumns(running).drop(CHUNK, *["_pre" + n for n in measures])
 
 
 def sample_std(n: Column, total: Column, squares: Column) -> Column:
@@ -169,38 +155,3 @@ def mean(n: Column, total: Column) -> Column:
     The total is narrowed to decimal(24,2) first so the quotient keeps 16 places.
     """
     return F.when(n > 0, (total.cast("decimal(24,2)") / n.cast("decimal(20,0)")).cast("double"))
-
-
-def facts_with_probes(facts: DataFrame, tl: Timeline, probe_times: dict[str, Column],
-                      carry: list[str]) -> DataFrame:
-    """Union the facts (``_side`` 1) with distinct probes at the given times.
-
-    Probes sort before the facts of equal time, so they collect the totals of
-    facts strictly earlier than the probe time. ``_probe`` names the probe set.
-    """
-    fact_rows = facts.select(*carry, F.lit(1).alias(SIDE), F.lit(None).cast("string").alias("_probe"))
-    parts = [fact_rows]
-    for name, expr in probe_times.items():
-        probe = (
-            facts.select(F.col(tl.key), expr.alias(tl.ts))
-            .distinct()
-            .select(
-                *[F.col(c) if c in (tl.key, tl.ts) else F.lit(None).cast(facts.schema[c].dataType).alias(c)
-                  for c in carry],
-                F.lit(0).alias(SIDE), F.lit(name).alias("_probe"),
-            )
-        )
-        parts.append(probe)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def probe_results(totals: DataFrame, tl: Timeline, name: str, cols: list[str]) -> DataFrame:
-    """Totals collected by one probe set, keyed by (key, probe time)."""
-    return (
-        totals.filter(F.col("_probe") == name)
-        .select(F.col(tl.key).alias("_probe_key"), F.col(tl.ts).alias("_probe_ts"),
-                *[F.col(c).alias(f"{name}{c}") for c in cols])
-    )

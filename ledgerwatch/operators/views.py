@@ -10,13 +10,12 @@ large tables are combined map-side instead of being multiplied by joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import exact_mean, exact_ratio, hours_between, is_true
 from ledgerwatch.operators.timeline import (
-    ROWS, SIDE, SQUARES, TOTAL, VALS, Timeline, facts_with_probes, hot_keys, probe_results,
-    running_totals, sample_std,
+    ROWS, SQUARES, TOTAL, VALS, hot_keys, money_measures, running_totals, sample_std,
 )
 from ledgerwatch.settings import (
     DEFAULT_SETTINGS, NO_MERCHANT_CATEGORY, NO_MERCHANT_NAME, NO_MERCHANT_RATING, RuleSettings,
@@ -51,40 +50,44 @@ def recent_account_history(transactions: DataFrame,
     ``_recent_values`` and ``_recent_total`` (their count and sum), and
     ``transactions_last_hour`` / ``transactions_last_24h``: rows timed in
     [t - 1 h, t] or [t - 24 h, t], every row tied at t included.
+
+    Raw rows may repeat exactly, so results are attached by (account, position)
+    and (account, time) rather than by transaction id. Probes are placed at
+    t + 1 microsecond, t - 1 h and t - 24 h for each distinct (account, time).
     """
     raw = transactions.filter(F.col(TS).isNotNull())
     raw = raw.withColumn("_tie", F.xxhash64(*[F.col(c) for c in raw.columns]))
-    tl = Timeline(key=KEY, ts=TS, order=(ID, "created_at", "_tie"), amount="amount")
-    one_micro = F.make_dt_interval(secs=F.lit(0.000001))
-    probes = {
-        "_upto": F.col(TS) + one_micro,
-        "_h1": F.col(TS) - F.make_dt_interval(hours=F.lit(1)),
-        "_h24": F.col(TS) - F.make_dt_interval(hours=F.lit(24)),
+    facts = raw.withColumn("_kind", F.lit(1)).withColumn("_probe", F.lit(None).cast("string")) \
+        .withColumn("_at", F.lit(None).cast("timestamp_ntz"))
+    times = raw.select(KEY, TS).distinct()
+    offsets = {
+        "upto": F.make_dt_interval(secs=F.lit(0.000001)),
+        "h1": -F.make_dt_interval(hours=F.lit(1)),
+        "h24": -F.make_dt_interval(hours=F.lit(24)),
     }
-    rows = facts_with_probes(raw, tl, probes, carry=raw.columns)
-    totals = running_totals(rows, tl, hot_keys(raw, KEY, settings), settings)
-    facts = totals.filter(F.col(SIDE) == 1).withColumn("_seq", F.col(ROWS) + 1)
-
-    # Counts at each distinct (account, time): rows up to t, and before t - 1 h / t - 24 h.
-    times = facts.select(KEY, TS).distinct()
-    offsets = {"_upto": one_micro, "_h1": -F.make_dt_interval(hours=F.lit(1)),
-               "_h24": -F.make_dt_interval(hours=F.lit(24))}
+    rows = facts
     for name, offset in offsets.items():
-        found = probe_results(totals, tl, name, [ROWS])
-        times = times.join(
-            found,
-            (F.col(KEY) == F.col("_probe_key")) & ((F.col(TS) + offset) == F.col("_probe_ts")),
-            "left",
-        ).drop("_probe_key", "_probe_ts")
-    times = times.select(
-        KEY, TS,
-        (F.col("_upto" + ROWS) - F.coalesce(F.col("_h1" + ROWS), F.lit(0))).alias("transactions_last_hour"),
-        (F.col("_upto" + ROWS) - F.coalesce(F.col("_h24" + ROWS), F.lit(0))).alias("transactions_last_24h"),
+        probe = times.select(
+            KEY, (F.col(TS) + offset).alias(TS), F.col(TS).alias("_at"),
+            F.lit(0).alias("_kind"), F.lit(name).alias("_probe"))
+        rows = rows.unionByName(probe, allowMissingColumns=True)
+    kind = F.col("_kind")
+    order = [kind, ID, "created_at", "_tie"]
+    totals = running_totals(rows, KEY, TS, order, hot_keys(raw, KEY, settings),
+                            money_measures(F.col("amount"), kind == 1), settings)
+    facts_out = totals.filter(kind == 1).withColumn("_seq", F.col(ROWS) + 1)
+
+    def at(name: str) -> Column:
+        return F.max(F.when(F.col("_probe") == name, F.col(ROWS)))
+
+    counts = totals.filter(kind == 0).groupBy(KEY, F.col("_at").alias(TS)).agg(
+        (at("upto") - F.coalesce(at("h1"), F.lit(0))).alias("transactions_last_hour"),
+        (at("upto") - F.coalesce(at("h24"), F.lit(0))).alias("transactions_last_24h"),
     )
 
     # Last-n totals: running totals now minus running totals n rows earlier.
     n = settings.recent_window_rows
-    narrow = facts.select(KEY, "_seq", TS, VALS, TOTAL, SQUARES)
+    narrow = facts_out.select(KEY, "_seq", TS, VALS, TOTAL, SQUARES)
     earlier = narrow.select(
         F.col(KEY).alias("_k"), (F.col("_seq") + n).alias("_s"),
         F.col(VALS).alias("_v0"), F.col(TOTAL).alias("_t0"), F.col(SQUARES).alias("_q0"),
@@ -97,18 +100,17 @@ def recent_account_history(transactions: DataFrame,
             (F.coalesce(F.col(TOTAL), F.lit(0)) - F.coalesce(F.col("_t0"), F.lit(0))).alias("_recent_total"),
             (F.coalesce(F.col(SQUARES), F.lit(0)) - F.coalesce(F.col("_q0"), F.lit(0))).alias("_recent_squares"),
         )
-        .join(times, [KEY, TS], "left")
+        .join(counts, [KEY, TS], "left")
     )
     cnt = F.col("_recent_values")
     stats = recent.select(
         KEY, "_seq", "_recent_values", "_recent_total",
         F.when(cnt > 0, (F.col("_recent_total").cast("decimal(24,2)")
-                         / cnt.cast("decimal(20,0)")).cast("double"))
-        .alias("prior_avg_amount"),
+                         / cnt.cast("decimal(20,0)")).cast("double")).alias("prior_avg_amount"),
         sample_std(cnt, F.col("_recent_total"), F.col("_recent_squares")).alias("prior_std_amount"),
         "transactions_last_hour", "transactions_last_24h",
     )
-    return facts.select(*raw.columns, "_seq").join(stats, [KEY, "_seq"], "inner").drop("_seq", "_tie")
+    return facts_out.select(*transactions.columns, "_seq").join(stats, [KEY, "_seq"], "inner").drop("_seq")
 
 
 def transaction_risk_features(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,

@@ -519,3 +519,7 @@ SCORED_STAGE_SQL = _over_scored("SELECT * FROM scored")
 HIGH_RISK_QUEUE_SQL = _over_scored("SELECT * FROM scored WHERE risk_band IN ('Critical', 'High')")
 FEATURE_STAGE_SQL = _over_scored("SELECT * FROM features")
 CLEAN_STAGE_SQL = _over_scored("SELECT * FROM clean")
+STREAMING_RESULT_SQL = _over_scored("""
+SELECT transaction_id, account_id, transaction_ts, triggered_rule_count, rule_based_risk_score, risk_band
+FROM scored
+""")

@@ -80,3 +80,32 @@ SCORED_CASES = [
 def test_scored_report_matches_reference_sql(spark, job, sql, folder):
     tables_dir = os.path.join(data_root(), folder)
     assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
+
+
+from ledgerwatch.operators import behaviour, profiling  # noqa: E402
+from ledgerwatch.plans import pipeline  # noqa: E402
+
+STAGE_CASES = [
+    (pipeline.clean_transactions, reports.CLEAN_STAGE_SQL),
+    (pipeline.engineer_account_features, reports.FEATURE_STAGE_SQL),
+    (jobs.high_risk_queue, reports.HIGH_RISK_QUEUE_SQL),
+    (jobs.numeric_profile, profiling.NUMERIC_PROFILE_SQL),
+    (jobs.channel_status_counts, profiling.CHANNEL_STATUS_COUNTS_SQL),
+    (jobs.flag_counts, profiling.FLAG_COUNTS_SQL),
+    (jobs.category_rule_profile, profiling.CATEGORY_RULE_PROFILE_SQL),
+    (jobs.top_rule_hits, profiling.TOP_RULE_HITS_SQL),
+    (jobs.stage_sample, profiling.STAGE_SAMPLE_SQL),
+    (jobs.score_breakdown, profiling.SCORE_BREAKDOWN_SQL),
+    (jobs.spending_velocity, behaviour.SPENDING_VELOCITY_SQL),
+    (jobs.customer_spend_baseline, behaviour.CUSTOMER_SPEND_BASELINE_SQL),
+    (jobs.novelty_flags, behaviour.NOVELTY_FLAGS_SQL),
+    (jobs.near_duplicate_transactions, behaviour.NEAR_DUPLICATE_TRANSACTIONS_SQL),
+    (jobs.late_arrival_report, behaviour.LATE_ARRIVAL_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", STAGE_CASES, ids=[job.__name__ for job, _ in STAGE_CASES])
+def test_stage_query_matches_reference_sql(spark, job, sql, folder):
+    tables_dir = os.path.join(data_root(), folder)
+    assert_matches_sql(job(spark, tables_dir), sql, tables_dir)

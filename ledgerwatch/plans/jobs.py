@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import behaviour, monitoring, profiling, quality, reports, views
 from ledgerwatch.operators.scoring import scored_order
-from ledgerwatch.plans.stages import (
-    clean_stage, feature_stage, high_risk_stage, rules_scored_stage,
-)
+from ledgerwatch.operators.scoring import high_risk_queue as high_risk_rows
+from ledgerwatch.plans.stages import stored_stage
 from ledgerwatch.settings import DEFAULT_SETTINGS
 from ledgerwatch.sources.tables import read_tables
 
@@ -167,6 +166,23 @@ def dq_reference_values(spark, tables_dir):
 
 
 # ---------------------------------------------------------------- scored-batch reports
+# Stage-based jobs read the stored stages of the table folder (see plans.stages).
+
+
+def clean_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored_stage(spark, tables_dir, "clean")
+
+
+def feature_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored_stage(spark, tables_dir, "features")
+
+
+def rules_scored_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored_stage(spark, tables_dir, "scored")
+
+
+def high_risk_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return high_risk_rows(rules_scored_stage(spark, tables_dir))
 
 
 def score_transactions_rules_only(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,21 @@
-"""Writing and reading pipeline stages.
+"""Writing, reading and reusing pipeline stages.
 
 Each stage is written with ``mode("overwrite")`` to its own folder, so a rerun
 after a failure replaces the partial output and ends with the same tables as an
 uninterrupted run. Reading a written stage back cuts the lineage: later stages
 start from the stored table instead of recomputing the earlier ones.
+
+``stored_stage`` keeps the clean, feature and rules-only scored stages of a
+table folder under the shared checkpoint folder, keyed by a fingerprint of the
+input files (path, size and modification time of every file) and of the
+settings. Report jobs read the stored stage; changed inputs give a new key, so
+a stored stage is never stale.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +23,11 @@ from ledgerwatch.operators.cleaning import clean_transactions
 from ledgerwatch.operators.features import engineer_features
 from ledgerwatch.operators.scoring import high_risk_queue, score_transactions_rules_only, scored_order
 from ledgerwatch.settings import DEFAULT_SETTINGS, RuleSettings
+from ledgerwatch.session import output_location
 from ledgerwatch.sources.schemas import stage_schema
-from ledgerwatch.sources.tables import read_tables
+from ledgerwatch.sources.tables import read_tables, table_path
+
+STAGE_INPUTS = ("bank_transactions", "accounts", "customers", "merchants")
 
 
 
@@ -55,3 +66,52 @@ def rules_scored_stage(spark: SparkSession, tables_dir: str,
 def high_risk_stage(spark: SparkSession, tables_dir: str,
                     settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     return high_risk_queue(rules_scored_stage(spark, tables_dir, settings))
+
+
+def _file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, size, modification time) of every file under ``path``, from file metadata."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str, settings: RuleSettings) -> str:
+    digest = hashlib.sha256(repr(settings).encode())
+    for name in STAGE_INPUTS:
+        for entry in _file_listing(spark, table_path(tables_dir, name)):
+            digest.update(repr(entry).encode())
+    return digest.hexdigest()[:24]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def stored_stage(spark: SparkSession, tables_dir: str, stage: str,
+                 settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The clean, features or (rules-only) scored stage of ``tables_dir``, computed once.
+
+    Earlier stages are stored first and each stage is computed from the stored
+    one before it. A stored stage counts only once its write has committed.
+    """
+    key = input_fingerprint(spark, tables_dir, settings)
+    path = output_location(spark, "stages", key, stage)
+    if _exists(spark, f"{path}/_SUCCESS"):
+        return read_stage(spark, path, stage)
+    if stage == "clean":
+        df = clean_stage(spark, tables_dir)
+    elif stage == "features":
+        df = engineer_features(stored_stage(spark, tables_dir, "clean", settings), settings)
+    elif stage == "scored":
+        df = score_transactions_rules_only(stored_stage(spark, tables_dir, "features", settings), settings)
+    else:
+        raise ValueError(f"no stored form of stage {stage!r}")
+    return write_stage(df, path, stage)

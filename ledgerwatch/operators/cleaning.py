@@ -118,15 +118,24 @@ def mask_ip_address(column: str = "ip_address") -> F.Column:
     )
 
 
+# Columns that break remaining ties between copies of a transaction id, in order
+# (each ascending, nulls first), so that the kept copy is always the same one.
+COPY_TIEBREAK = (
+    "account_id", "merchant_id", "currency_code", "transaction_type", "transaction_channel",
+    "transaction_status", "transaction_country", "transaction_city", "device_id", "ip_address",
+    "is_international", "is_card_present", "fraud_label",
+)
+
+
 def dedupe_transactions(df: DataFrame) -> DataFrame:
     """Keep one row per transaction id: earliest event time (nulls last), then
-    earliest arrival; remaining ties are broken by the row's content so that
-    the choice is repeatable."""
+    earliest arrival, then smallest amount; remaining ties are broken by the
+    other transaction columns so that the choice is repeatable."""
     order = Window.partitionBy("transaction_id").orderBy(
         F.col("transaction_ts").asc_nulls_last(),
         F.col("created_at").asc_nulls_last(),
         F.col("amount").asc_nulls_last(),
-        F.xxhash64(*[F.col(c) for c in df.columns]),
+        *[F.col(c).asc_nulls_first() for c in COPY_TIEBREAK],
     )
     return (
         df.withColumn("_copy", F.row_number().over(order))
@@ -220,7 +229,12 @@ WITH joined AS (
   LEFT JOIN merchants m ON t.merchant_id = m.merchant_id
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY transaction_id
-      ORDER BY transaction_ts NULLS LAST, created_at NULLS LAST, amount NULLS LAST) AS copy
+      ORDER BY transaction_ts NULLS LAST, created_at NULLS LAST, amount NULLS LAST,
+        account_id NULLS FIRST, merchant_id NULLS FIRST, currency_code NULLS FIRST,
+        transaction_type NULLS FIRST, transaction_channel NULLS FIRST,
+        transaction_status NULLS FIRST, transaction_country NULLS FIRST,
+        transaction_city NULLS FIRST, device_id NULLS FIRST, ip_address NULLS FIRST,
+        is_international NULLS FIRST, is_card_present NULLS FIRST, fraud_label NULLS FIRST) AS copy
   FROM joined
 )
 SELECT transaction_id, transaction_ts, CAST(transaction_ts AS DATE) AS transaction_date,

@@ -36,6 +36,13 @@ RISK_FEATURE_COLUMNS = (
     "sudden_spend_increase_flag", "velocity_flag", "fraud_label",
 )
 
+# Columns that order raw rows tied on time, id and arrival (ascending, nulls first).
+RAW_TIEBREAK = (
+    "amount", "merchant_id", "currency_code", "transaction_type", "transaction_channel",
+    "transaction_status", "country_code", "city", "device_id", "ip_address",
+    "is_international", "is_card_present", "fraud_label",
+)
+
 VIEW_FLAGS = ("country_mismatch_flag", "night_transaction_flag", "high_risk_merchant_flag",
               "sudden_spend_increase_flag", "velocity_flag")
 
@@ -72,7 +79,7 @@ def recent_account_history(transactions: DataFrame,
             F.lit(0).alias("_kind"), F.lit(name).alias("_probe"))
         rows = rows.unionByName(probe, allowMissingColumns=True)
     kind = F.col("_kind")
-    order = [kind, ID, "created_at", "_tie"]
+    order = [kind, ID, "created_at", *[F.col(c).asc_nulls_first() for c in RAW_TIEBREAK], "_tie"]
     totals = running_totals(rows, KEY, TS, order, hot_keys(raw, KEY, settings),
                             money_measures(F.col("amount"), kind == 1), settings)
     facts_out = totals.filter(kind == 1).withColumn("_seq", F.col(ROWS) + 1)
@@ -325,7 +332,12 @@ WITH h AS (
                    RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW) AS transactions_last_24h
   FROM bank_transactions t
   WHERE transaction_ts IS NOT NULL
-  WINDOW w10 AS (PARTITION BY account_id ORDER BY transaction_ts, transaction_id, created_at
+  WINDOW w10 AS (PARTITION BY account_id ORDER BY transaction_ts, transaction_id, created_at,
+                   amount NULLS FIRST, merchant_id NULLS FIRST, currency_code NULLS FIRST,
+                   transaction_type NULLS FIRST, transaction_channel NULLS FIRST,
+                   transaction_status NULLS FIRST, country_code NULLS FIRST, city NULLS FIRST,
+                   device_id NULLS FIRST, ip_address NULLS FIRST, is_international NULLS FIRST,
+                   is_card_present NULLS FIRST, fraud_label NULLS FIRST
                  ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
 )
 SELECT h.transaction_id, h.transaction_ts, CAST(h.transaction_ts AS DATE) AS transaction_date,

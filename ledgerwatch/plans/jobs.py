@@ -53,17 +53,20 @@ def case_review_tracker(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- monitoring queries
 
 
+# Queries over the risk-features view read its stored copy (see plans.stages).
+
+
+def _risk_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored_stage(spark, tables_dir, "risk_view")
+
+
 def open_alert_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_tables(spark, tables_dir)
-    features = views.transaction_risk_features(
-        t["bank_transactions"], t["accounts"], t["customers"], t["merchants"])
-    return monitoring.open_alert_queue(t["fraud_alerts"], features)
+    alerts = read_tables(spark, tables_dir, ("fraud_alerts",))["fraud_alerts"]
+    return monitoring.open_alert_queue(alerts, _risk_view(spark, tables_dir))
 
 
 def multi_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_tables(spark, tables_dir)
-    return monitoring.multi_rule_hits(views.transaction_risk_features(
-        t["bank_transactions"], t["accounts"], t["customers"], t["merchants"]))
+    return monitoring.multi_rule_hits(_risk_view(spark, tables_dir))
 
 
 def customer_alert_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,15 +76,11 @@ def customer_alert_concentration(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def category_fraud_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_tables(spark, tables_dir)
-    return monitoring.category_fraud_exposure(views.transaction_risk_features(
-        t["bank_transactions"], t["accounts"], t["customers"], t["merchants"]))
+    return monitoring.category_fraud_exposure(_risk_view(spark, tables_dir))
 
 
 def cross_border_card_not_present(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_tables(spark, tables_dir)
-    return monitoring.cross_border_card_not_present(views.transaction_risk_features(
-        t["bank_transactions"], t["accounts"], t["customers"], t["merchants"]))
+    return monitoring.cross_border_card_not_present(_risk_view(spark, tables_dir))
 
 
 def rapid_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.cleaning import clean_transactions
 from ledgerwatch.operators.features import engineer_features
 from ledgerwatch.operators.scoring import high_risk_queue, score_transactions_rules_only, scored_order
+from ledgerwatch.operators.views import transaction_risk_features
 from ledgerwatch.settings import DEFAULT_SETTINGS, RuleSettings
 from ledgerwatch.session import output_location
 from ledgerwatch.sources.schemas import stage_schema
@@ -33,7 +34,7 @@ STAGE_INPUTS = ("bank_transactions", "accounts", "customers", "merchants")
 
 def stage_order(stage: str) -> list:
     """Display order of a stage: by time for clean and features, by score otherwise."""
-    if stage in ("clean", "features"):
+    if stage in ("clean", "features", "risk_view"):
         return [F.col("transaction_ts").asc(), F.col("transaction_id").asc()]
     return scored_order()
 
@@ -45,6 +46,8 @@ def write_stage(df: DataFrame, path: str, stage: str) -> DataFrame:
 
 
 def read_stage(spark: SparkSession, path: str, stage: str) -> DataFrame:
+    if stage == "risk_view":
+        return spark.read.parquet(path)
     return spark.read.schema(stage_schema(stage)).parquet(path)
 
 
@@ -97,7 +100,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def stored_stage(spark: SparkSession, tables_dir: str, stage: str,
                  settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The clean, features or (rules-only) scored stage of ``tables_dir``, computed once.
+    """The clean, features, (rules-only) scored stage or risk-features view of
+    ``tables_dir``, computed once.
 
     Earlier stages are stored first and each stage is computed from the stored
     one before it. A stored stage counts only once its write has committed.
@@ -112,6 +116,10 @@ def stored_stage(spark: SparkSession, tables_dir: str, stage: str,
         df = engineer_features(stored_stage(spark, tables_dir, "clean", settings), settings)
     elif stage == "scored":
         df = score_transactions_rules_only(stored_stage(spark, tables_dir, "features", settings), settings)
+    elif stage == "risk_view":
+        t = read_tables(spark, tables_dir, STAGE_INPUTS)
+        df = transaction_risk_features(t["bank_transactions"], t["accounts"], t["customers"],
+                                       t["merchants"], settings)
     else:
         raise ValueError(f"no stored form of stage {stage!r}")
     return write_stage(df, path, stage)

@@ -10,4 +10,7 @@ chain is one lazy plan that Catalyst optimises and Spark distributes.
 
 from ledgerwatch.settings import RuleSettings, DEFAULT_SETTINGS
 
-__all__ = ["RuleSettings", "DEFAULT_SETTINGS"]
+# Part of every stored-stage key: stages stored by another version are not reused.
+__version__ = "0.1.0"
+
+__all__ = ["RuleSettings", "DEFAULT_SETTINGS", "__version__"]

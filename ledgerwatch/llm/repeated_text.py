@@ -36,7 +36,6 @@ ANCHOR = 40
 # Anchors with more different surroundings than this are looked up window by
 # window, so that a passage in very many documents doesn't meet in one task.
 MOST_SURROUNDINGS = 50_000
-GROUPS_PER_PARTITION = 4
 
 STEP = np.uint64(0x5851F42D4C957F2D)
 BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
@@ -294,7 +293,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, mo
     """
     spark = docs.sparkSession
     small_batches(spark)
-    buckets = GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(*document_key(), F.coalesce("text", F.lit("")).alias("text"))
 
     def pack_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -305,7 +304,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, mo
                 yield as_rows(iter([(TEXTS, int(bucket), zstandard.compress(pickle.dumps(data), 3))]))
 
     def meet(rows: DataFrame) -> DataFrame:
-        return rows.repartition("bucket").sortWithinPartitions("bucket", "kind")
+        return rows.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "kind")
 
     compared = stored(meet(texts.mapInPandas(find_anchors(buckets, window, anchor), PACKED))
                       .mapInPandas(compare_anchors(buckets, window, most), PACKED), "compared")

@@ -95,7 +95,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TE
 
 
 def train(sample: DataFrame, toxic_share: float) -> tuple[np.ndarray, float]:
-    """Fits the classifier in one task to a sample of bounded size."""
+    """Fits the classifier in one task to a sample of bounded size. Without labels all texts score alike."""
     share = min(0.999, max(0.001, toxic_share))
 
     def fit_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,6 +105,8 @@ def train(sample: DataFrame, toxic_share: float) -> tuple[np.ndarray, float]:
 
     small_batches(sample.sparkSession)
     row = sample.repartition(1).mapInPandas(fit_all, "weights binary, intercept double").first()
+    if row is None:
+        return np.zeros(BUCKETS, np.float32), math.log(share / (1 - share))
     return np.frombuffer(bytes(row[0]), np.float32), row[1]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import flag_sum, is_true, rating_score
 from ledgerwatch.operators.timeline import (
-    PEAK, ROWS, SQUARES, TOTAL, VALS, hot_keys, mean, money_measures, running_totals, sample_std,
+    PEAK, ROWS, SQUARES, TOTAL, VALS, mean, money_measures, running_totals, sample_std,
 )
 from ledgerwatch.settings import DEFAULT_SETTINGS, RuleSettings
 from ledgerwatch.sources.schemas import FEATURE_COLUMNS
@@ -108,7 +108,7 @@ def ordered_history(df: DataFrame, key: str, settings: RuleSettings = DEFAULT_SE
     measures = money_measures(F.col("amount"), kind == FACT)
     measures["_firsts"] = ("sum", (kind == FIRST).cast("long"))
     order = [F.when(kind == PROBE, 0).otherwise(1), ID, kind]
-    totals = running_totals(rows, key, TS, order, hot_keys(facts, key, settings), measures, settings)
+    totals = running_totals(rows, key, TS, order, measures, settings)
 
     def fact_value(c: str) -> Column:
         return F.max(F.when(kind == FACT, F.col(c)))

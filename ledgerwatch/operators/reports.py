@@ -92,7 +92,7 @@ def customer_risk_summary(scored: DataFrame) -> DataFrame:
     return (
         scored.groupBy("customer_id", "customer_name", "customer_segment", "kyc_risk_rating")
         .agg(*five_measures())
-        .orderBy(F.col("high_risk_count").desc(), F.col("avg_risk_score").desc())
+        .orderBy(F.col("high_risk_count").desc(), F.col("avg_risk_score").desc(), "customer_id")
     )
 
 

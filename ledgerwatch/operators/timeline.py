@@ -3,17 +3,14 @@
 Account history features are running aggregates over an account's rows in
 time order. A plain ``Window.partitionBy("account_id")`` puts every row of an
 account into one task, and a single busy account (a settlement business, say)
-can hold a large share of all rows. Here the rows of *hot* keys are cut into
-time chunks:
-
-1. ``hot_keys`` finds the busiest keys with one partial aggregation and keeps
-   at most ``max_hot_accounts`` of them, so the list has a proven size bound
-   and is broadcast.
-2. Each row gets a chunk: a fixed-width time bucket for a hot key, a single
-   chunk for any other key.
-3. Per-chunk totals are aggregated (map-side combined), and an exclusive
-   prefix over each key's chunks gives what came before the chunk.
-4. A window partitioned by (key, chunk) adds the running totals within the
+can hold a large share of all rows. Here every account's rows are cut into short
+chunks of time:
+
+1. Each row gets its chunk, a time bucket of fixed width.
+2. Per-chunk totals are aggregated (map-side combined), and an exclusive
+   prefix over each key's chunks gives what came before the chunk. A key has
+   no more chunks than the covered period has buckets, however busy it is.
+3. A window partitioned by (key, chunk) adds the running totals within the
    chunk; the chunk prefix is added on top. The join with the chunk prefix and
    the window share one exchange on (key, chunk).
 
@@ -50,30 +47,10 @@ SQUARES = "_squares"    # sum of squared cents (decimal(38,0))
 PEAK = "_peak"          # maximum amount
 
 
-def hot_keys(df: DataFrame, key: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The busiest keys (at most ``settings.max_hot_accounts`` rows), marked ``_hot``.
-
-    Keys with fewer than ``settings.hot_account_min_rows`` rows are never hot.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    return (
-        counts.filter(F.col("_key_rows") >= settings.hot_account_min_rows)
-        .orderBy(F.desc("_key_rows"), F.col(key))
-        .limit(settings.max_hot_accounts)
-        .select(key, F.lit(True).alias("_hot"))
-    )
-
-
-def with_chunks(df: DataFrame, key: str, ts: str, hot: DataFrame,
-                settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add ``_chunk``: a time bucket for rows of hot keys, 0 otherwise."""
+def with_chunks(df: DataFrame, ts: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add ``_chunk``, the time bucket of each row."""
     seconds = F.timestamp_diff("SECOND", _epoch(), F.col(ts))
-    bucket = F.floor(seconds / F.lit(settings.chunk_seconds)).cast("long")
-    return (
-        df.join(F.broadcast(hot), key, "left")
-        .withColumn(CHUNK, F.when(F.col("_hot"), bucket).otherwise(F.lit(0).cast("long")))
-        .drop("_hot")
-    )
+    return df.withColumn(CHUNK, F.floor(seconds / F.lit(settings.chunk_seconds)).cast("long"))
 
 
 def cents(amount: Column) -> Column:
@@ -103,22 +80,20 @@ def _combine(kind: str, prefix: Column, within: Column) -> Column:
     return F.coalesce(prefix, F.lit(0)) + F.coalesce(within, F.lit(0))
 
 
-def running_totals(rows: DataFrame, key: str, ts: str, order: list, hot: DataFrame,
+def running_totals(rows: DataFrame, key: str, ts: str, order: list,
                    measures: dict[str, tuple[str, Column]],
                    settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add, for every measure, its running aggregate over the rows strictly before
     each row of its key, in the order (``ts``, ``*order``).
 
     ``measures`` maps an output column to ("sum" or "max", expression); rows that
-    should not contribute give the expression null or 0. Rows of hot keys are
-    split into time chunks (see the module notes).
+    should not contribute give the expression null or 0.
     """
-    chunked = with_chunks(rows, key, ts, hot, settings)
+    chunked = with_chunks(rows, ts, settings)
     # Every chunk holding any row gets a prefix row, so a row in a chunk without
     # contributing rows still sees the totals of all earlier chunks.
     per_chunk = (
-        chunked.filter(F.col(CHUNK) != 0)
-        .groupBy(key, CHUNK)
+        chunked.groupBy(key, CHUNK)
         .agg(*[_agg(kind, e).alias(n) for n, (kind, e) in measures.items()])
     )
     earlier_chunks = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(

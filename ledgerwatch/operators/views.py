@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import exact_mean, exact_ratio, hours_between, is_true
 from ledgerwatch.operators.timeline import (
-    ROWS, SQUARES, TOTAL, VALS, hot_keys, money_measures, running_totals, sample_std,
+    ROWS, SQUARES, TOTAL, VALS, money_measures, running_totals, sample_std,
 )
 from ledgerwatch.settings import (
     DEFAULT_SETTINGS, NO_MERCHANT_CATEGORY, NO_MERCHANT_NAME, NO_MERCHANT_RATING, RuleSettings,
@@ -80,7 +80,7 @@ def recent_account_history(transactions: DataFrame,
         rows = rows.unionByName(probe, allowMissingColumns=True)
     kind = F.col("_kind")
     order = [kind, ID, "created_at", *[F.col(c).asc_nulls_first() for c in RAW_TIEBREAK], "_tie"]
-    totals = running_totals(rows, KEY, TS, order, hot_keys(raw, KEY, settings),
+    totals = running_totals(rows, KEY, TS, order,
                             money_measures(F.col("amount"), kind == 1), settings)
     facts_out = totals.filter(kind == 1).withColumn("_seq", F.col(ROWS) + 1)
 

@@ -64,9 +64,8 @@ MODEL_FEATURES = (
 class RuleSettings:
     """Business thresholds plus the knobs that control how work is split.
 
-    ``hot_account_min_rows`` and ``max_hot_accounts`` decide which accounts are
-    busy enough to have their history computed in time chunks instead of in a
-    single task; ``chunk_seconds`` is the width of those chunks.
+    ``chunk_seconds`` is the width of the chunks of time into which each
+    account's history is cut, so that no account fills a single task.
     """
 
     base_score: int = 10
@@ -82,9 +81,7 @@ class RuleSettings:
     forest_sample_size: int = 256
     forest_seed: int = 42
     forest_min_rows: int = 5
-    hot_account_min_rows: int = 20_000
-    max_hot_accounts: int = 2_000
-    chunk_seconds: int = 3_600
+    chunk_seconds: int = 60
 
 
 DEFAULT_SETTINGS = RuleSettings()

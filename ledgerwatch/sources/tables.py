@@ -1,7 +1,7 @@
 """Readers for the six raw banking tables.
 
 A table is read with its declared schema: columns stored with another type are
-cast, and a column missing from the stored file is added with the source
+cast (a value that doesn't parse becomes null), and a column missing from the stored file is added with the source
 default. Parquet column pruning and filter push-down still apply, because the
 casts of stored columns are no-ops that Catalyst removes.
 """
@@ -31,7 +31,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(
         [
             (F.col(f.name) if f.name in present else _default(table, f.name))
-            .cast(f.dataType)
+            .try_cast(f.dataType)
             .alias(f.name)
             for f in raw_schema(table).fields
         ]

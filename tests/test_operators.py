@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
+from ledgerwatch.operators.behaviour import near_duplicate_transactions
 from ledgerwatch.operators.cleaning import clean_transactions
 from ledgerwatch.operators.features import engineer_features
 from ledgerwatch.operators.scoring import score_transactions_rules_only
 from ledgerwatch.operators.views import transaction_risk_features
 from ledgerwatch.settings import RuleSettings
-from tests.rows import account, customer, merchant, tables, txn
+from ledgerwatch.sources.files import read_csv, write_csv
+from ledgerwatch.sources.tables import conform
+from tests.rows import T0, account, customer, merchant, tables, txn
 
-SPLIT_EVERYTHING = RuleSettings(hot_account_min_rows=1, chunk_seconds=600)
+SPLIT_EVERYTHING = RuleSettings(chunk_seconds=600)
 
 
 def _clean(t):
@@ -24,7 +30,7 @@ def _by_id(df):
 
 @pytest.fixture(params=["whole", "split"])
 def settings(request):
-    return RuleSettings() if request.param == "whole" else SPLIT_EVERYTHING
+    return RuleSettings(chunk_seconds=10 ** 10) if request.param == "whole" else SPLIT_EVERYTHING
 
 
 def test_cleaning_strips_defaults_and_resolves_repeats(spark):
@@ -129,3 +135,36 @@ def test_split_and_whole_histories_agree(spark, small_tables):
     whole = engineer_features(clean).select(*cols).toPandas().sort_values("transaction_id")
     split = engineer_features(clean, SPLIT_EVERYTHING).select(*cols).toPandas().sort_values("transaction_id")
     assert whole.reset_index(drop=True).equals(split.reset_index(drop=True))
+
+
+def test_history_counts_rows_of_the_first_hour_of_1970(spark, settings):
+    minutes = int((dt.datetime(1970, 1, 1, 0, 5) - T0).total_seconds() // 60)
+    t = tables(spark, [customer(1)], [account(10, 1)], [merchant(5)],
+               [txn(1, 10, minutes, "20.00", 5), txn(2, 10, 0, "30.00", 5), txn(3, 10, 90, "40.00", 5)])
+    f = _by_id(engineer_features(_clean(t), settings))
+    assert [f[i]["account_transaction_sequence"] for i in (1, 2, 3)] == [1, 2, 3]
+    view = transaction_risk_features(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"], settings)
+    assert sorted(r["transaction_id"] for r in view.collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("share", ["0.99", "1"])
+def test_equal_payments_are_near_duplicates_at_any_share(spark, share):
+    t = tables(spark, [customer(1)], [account(10, 1)], [merchant(5)],
+               [txn(1, 10, 0, "20.00", 5), txn(2, 10, 5, "20.00", 5)])
+    assert [r["transaction_id"] for r in near_duplicate_transactions(_clean(t), share=share).collect()] == [2]
+
+
+def test_csv_keeps_blanks_at_the_edges(spark, tmp_path):
+    rows = spark.createDataFrame([(" dev 1 ", 1), ("  ", 2), ("", 3), (None, 4)], "device_id string, n int")
+    write_csv(rows, str(tmp_path / "out"))
+    again = read_csv(spark, str(tmp_path / "out"), rows.schema)
+    assert {r.n: r.device_id for r in again.collect()} == {1: " dev 1 ", 2: "  ", 3: "", 4: None}
+
+
+def test_unparsable_raw_values_become_null(spark):
+    # Made-up rows as text, one of them corrupted on purpose.
+    raw = spark.createDataFrame([("1", "12.50", "2026-01-05 12:00:00"), ("2", "12,5x", "yesterday")],
+                                "transaction_id string, amount string, transaction_ts string")
+    found = {r.transaction_id: (r.amount, r.transaction_ts) for r in conform(raw, "bank_transactions").collect()}
+    assert found == {1: (Decimal("12.50"), dt.datetime(2026, 1, 5, 12)), 2: (None, None)}
+

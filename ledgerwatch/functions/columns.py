@@ -35,14 +35,6 @@ def clean_text(c) -> Column:
     return strip_text(F.coalesce(col(c), F.lit("")))
 
 
-def round_half_away(c, places: int) -> Column:
-    """Round half away from zero and return a double.
-
-    Decimals round exactly; doubles round their shortest decimal form.
-    """
-    return F.round(col(c), places).cast("double")
-
-
 def exact_ratio(numerator, denominator, places: int) -> Column:
     """numerator / denominator rounded half away from zero, exactly; null at 0."""
     num = col(numerator).cast("decimal(20,0)")

@@ -40,25 +40,6 @@ HOUR = 3_600
 DAY = 86_400
 
 
-def first_use(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Flag ``name``: the row is the key's earliest (time, id) with this non-null value.
-
-    The earliest row per (key, value) is found with a map-side-combined
-    aggregation and joined back; adaptive execution splits a hot join key.
-    """
-    order = F.struct(F.col(TS), F.col(ID))
-    first = (
-        df.filter(F.col(value).isNotNull())
-        .groupBy(key, value)
-        .agg(F.min(order).alias("_first"))
-    )
-    return (
-        df.join(first, [key, value], "left")
-        .withColumn(name, F.coalesce(order == F.col("_first"), F.lit(False)))
-        .drop("_first")
-    )
-
-
 # Kinds of rows in one ordered history pass.
 PROBE, FACT, FIRST = 0, 1, 2
 

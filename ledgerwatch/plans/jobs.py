@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import behaviour, monitoring, profiling, quality, reports, views
+from ledgerwatch.operators import (
+    anomaly, behaviour, investigation, monitoring, profiling, quality, reports, views,
+)
 from ledgerwatch.operators.scoring import scored_order
 from ledgerwatch.operators.scoring import high_risk_queue as high_risk_rows
 from ledgerwatch.plans.stages import stored_stage
@@ -342,3 +344,33 @@ def near_duplicate_transactions(spark, tables_dir):
 def late_arrival_report(spark, tables_dir):
     txns = read_tables(spark, tables_dir, ("bank_transactions",))["bank_transactions"]
     return behaviour.late_arrival_report(txns)
+
+
+# ---------------------------------------------------------------- investigation
+
+
+def shared_device_rings(spark, tables_dir):
+    return investigation.shared_device_rings(clean_stage(spark, tables_dir))
+
+
+def merchant_burst_alerts(spark, tables_dir):
+    return investigation.merchant_burst_alerts(clean_stage(spark, tables_dir))
+
+
+def account_velocity_by_channel(spark, tables_dir):
+    return investigation.account_velocity_by_channel(clean_stage(spark, tables_dir))
+
+
+def false_positive_feedback(spark, tables_dir):
+    t = read_tables(spark, tables_dir, ("fraud_alerts", "case_reviews"))
+    return investigation.false_positive_feedback(
+        feature_stage(spark, tables_dir), t["fraud_alerts"], t["case_reviews"])
+
+
+def monthly_detection_performance(spark, tables_dir):
+    alerts = read_tables(spark, tables_dir, ("fraud_alerts",))["fraud_alerts"]
+    return investigation.monthly_detection_performance(clean_stage(spark, tables_dir), alerts)
+
+
+def forest_holdout_accuracy(spark, tables_dir):
+    return anomaly.holdout_accuracy(feature_stage(spark, tables_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import anomaly, profiling, quality, reports
+from ledgerwatch.operators import anomaly, investigation, profiling, quality, reports
 from ledgerwatch.operators.cleaning import clean_transactions as clean_operator
 from ledgerwatch.operators.features import engineer_features
 from ledgerwatch.operators.scoring import (
@@ -161,6 +161,22 @@ def data_quality_audit(spark: SparkSession, tables_dir: str, output_dir: str | N
     return quality.issue_summary(spark, counts)
 
 
+def reconcile_transactions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Account for every received record; write the dropped ones with their reason for review."""
+    target = _where(spark, output_dir, "reconcile_transactions")
+    t = read_tables(spark, tables_dir, ("bank_transactions", "accounts", "customers"))
+    outcomes = investigation.record_outcomes(t["bank_transactions"], t["accounts"], t["customers"])
+    outcomes.where("outcome <> 'kept'").write.mode("overwrite").parquet(f"{target}/dropped")
+    return investigation.outcome_totals(outcomes)
+
+
+def clean_text_extract(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
+                       merchants: DataFrame) -> DataFrame:
+    """Clean tables delivered as text; a value that doesn't parse becomes null."""
+    return clean_operator(conform(transactions, "bank_transactions"), conform(accounts, "accounts"),
+                          conform(customers, "customers"), conform(merchants, "merchants"))
+
+
 def export_dashboard_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean, feature, scored and high-risk stages as headered CSV datasets."""
     target = _where(spark, output_dir, "dashboard_csv")

@@ -8,11 +8,11 @@ created and registered for the rest of the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 from types import ModuleType
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: UTC wall-clock time, adaptive execution
 # with skew-join splitting, and Arrow batches for the few pandas steps.
@@ -70,13 +70,15 @@ def output_location(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "ledgerwatch", *parts])
 
 
-def local_path(path: str) -> str | None:
-    """The file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared checkpoint storage and read it back.
+
+    What follows starts from the stored table, so a lost executor costs no
+    recomputation of what came before, and nothing is computed twice.
+    """
+    path = output_location(df.sparkSession, "intermediate", uuid.uuid4().hex, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_with_tasks(module: ModuleType) -> None:

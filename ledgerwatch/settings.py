@@ -80,7 +80,6 @@ class RuleSettings:
     forest_trees: int = 200
     forest_sample_size: int = 256
     forest_seed: int = 42
-    forest_min_rows: int = 5
     chunk_seconds: int = 60
 
 

@@ -33,7 +33,8 @@ def test_forest_ranks_planted_outliers_first_and_repeats(spark):
     model = anomaly.fit_forest(df, settings)
     again = anomaly.fit_forest(df, settings)
     assert model.nodes.equals(again.nodes)
-    scores = anomaly.anomaly_scores(df, model).toPandas().sort_values("_raw_score", ascending=False)
+    scores = df.select("transaction_id", anomaly.raw_score(spark, model).alias("s")).toPandas().sort_values(
+        "s", ascending=False)
     assert set(scores.transaction_id.head(6)) == set(range(6))
 
 
@@ -44,11 +45,14 @@ def test_forest_flags_about_the_contaminated_share(spark):
     assert out.isolation_forest_score.min() == 0.0 and out.isolation_forest_score.max() == 100.0
 
 
-def test_forest_needs_five_rows(spark):
-    df = _matrix(spark, n=4, outliers=0)
-    out = anomaly.add_isolation_forest_scores(df).collect()
-    assert all(r.isolation_forest_score is None and r.isolation_forest_available
-               and not r.isolation_forest_anomaly_flag for r in out)
+def test_forest_scores_small_batches(spark):
+    four = anomaly.add_isolation_forest_scores(_matrix(spark, n=4, outliers=1)).orderBy("transaction_id").collect()
+    scores = [r.isolation_forest_score for r in four]
+    assert scores[0] == 100.0 and min(scores) == 0.0
+    one = anomaly.add_isolation_forest_scores(_matrix(spark, n=1, outliers=0)).first()
+    assert one.isolation_forest_score == 0.0 and one.isolation_forest_available
+    assert not one.isolation_forest_anomaly_flag
+    assert anomaly.add_isolation_forest_scores(_matrix(spark, n=1, outliers=0).limit(0)).count() == 0
 
 
 def test_final_score_lifts_but_never_lowers(spark):

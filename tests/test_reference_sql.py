@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledgerwatch.operators import behaviour, monitoring, profiling, quality, reports, views
+from ledgerwatch.operators import behaviour, investigation, monitoring, profiling, quality, reports, views
 from ledgerwatch.plans import jobs, pipeline
 from tests.compare import assert_matches_sql
 from tests.conftest import data_root
@@ -96,6 +96,10 @@ STAGE_CASES = [
     (jobs.novelty_flags, behaviour.NOVELTY_FLAGS_SQL),
     (jobs.near_duplicate_transactions, behaviour.NEAR_DUPLICATE_TRANSACTIONS_SQL),
     (jobs.late_arrival_report, behaviour.LATE_ARRIVAL_REPORT_SQL),
+    (jobs.merchant_burst_alerts, investigation.MERCHANT_BURST_ALERTS_SQL),
+    (jobs.account_velocity_by_channel, investigation.ACCOUNT_VELOCITY_BY_CHANNEL_SQL),
+    (jobs.false_positive_feedback, investigation.FALSE_POSITIVE_FEEDBACK_SQL),
+    (jobs.monthly_detection_performance, investigation.MONTHLY_DETECTION_PERFORMANCE_SQL),
 ]
 
 

@@ -24,7 +24,7 @@ from ledgerwatch.operators.features import engineer_features
 from ledgerwatch.operators.scoring import high_risk_queue, score_transactions_rules_only, scored_order
 from ledgerwatch.operators.views import transaction_risk_features
 from ledgerwatch.settings import DEFAULT_SETTINGS, RuleSettings
-from ledgerwatch.session import output_location
+from ledgerwatch.session import output_location, stored
 from ledgerwatch.sources.schemas import stage_schema
 from ledgerwatch.sources.tables import read_tables, table_path
 
@@ -58,7 +58,8 @@ def clean_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_stage(spark: SparkSession, tables_dir: str,
                   settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return engineer_features(clean_stage(spark, tables_dir), settings)
+    """The feature stage; the clean stage is stored first, as the features read it several times."""
+    return engineer_features(stored(clean_stage(spark, tables_dir), "clean"), settings)
 
 
 def rules_scored_stage(spark: SparkSession, tables_dir: str,

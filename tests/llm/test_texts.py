@@ -13,7 +13,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import languages, line_quality, links, merkle, pieces, repeated_text, run_index, simhash, token_counts, toxicity
+from ledgerwatch.functions.links import components
+from ledgerwatch.llm import languages, line_quality, merkle, pieces, repeated_text, run_index, simhash, token_counts, toxicity
 
 # Made-up rows: ids and texts that are null, empty, repeated or very long, and a
 # column named like a result.
@@ -113,7 +114,7 @@ def test_linked_fingerprints_lose_no_link(spark):
     points = [int(centres[0 if i % 3 == 0 else i % 300]) ^ sum(1 << int(b) for b in draw.integers(0, 64, draw.integers(0, 4))) for i in range(3000)]
     points = np.unique(np.array(points, np.uint64))
     frame = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "fingerprint long")
-    found = {r.key: r.root for r in links.components(simhash.link_fingerprints(frame)).collect()}
+    found = {r.key: r.root for r in components(simhash.link_fingerprints(frame)).collect()}
     signed = points.view(np.int64).tolist()
     pairs = [(signed[i], signed[i + 1 + j]) for i in range(len(points)) for j in np.flatnonzero(np.bitwise_count(points[i + 1:] ^ points[i]) <= 2)]
     expected = roots(signed, pairs)
@@ -122,7 +123,7 @@ def test_linked_fingerprints_lose_no_link(spark):
 
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 500).selectExpr("id as a", "id - 1 as b")
-    assert links.components(chain).where("root <> 0").count() == 0
+    assert components(chain).where("root <> 0").count() == 0
 
 
 def test_near_duplicates_keep_one_of_each_group(odd):

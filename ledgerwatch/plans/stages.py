@@ -8,8 +8,8 @@ start from the stored table instead of recomputing the earlier ones.
 ``stored_stage`` keeps the clean, feature and rules-only scored stages of a
 table folder under the shared checkpoint folder, keyed by a fingerprint of the
 input files (path, size and modification time of every file), of the settings
-and of the library version. Report jobs read the stored stage; changed inputs give a new key, so
-a stored stage is never stale.
+and of the Spark application. Report jobs of one application share a stored stage;
+changed inputs or a new application, which may run changed code, compute it anew.
 """
 
 from __future__ import annotations
@@ -86,10 +86,8 @@ def _file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str, settings: RuleSettings) -> str:
-    """Key of the stored stages: library version, settings and every input file."""
-    from ledgerwatch import __version__
-
-    digest = hashlib.sha256(f"{__version__} {settings!r}".encode())
+    """Key of the stored stages: the application, settings and every input file."""
+    digest = hashlib.sha256(f"{spark.sparkContext.applicationId} {settings!r}".encode())
     for name in STAGE_INPUTS:
         for entry in _file_listing(spark, table_path(tables_dir, name)):
             digest.update(repr(entry).encode())

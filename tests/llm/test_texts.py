@@ -238,8 +238,10 @@ def test_toxicity_of_held_out_documents(docs, odd, spark, medium_tables):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = toxicity.train(*toxicity.training_sample(docs, labels.where(~held_out)))
     scored = docs.withColumn("score", toxicity.score_column(docs, model)).join(labels.where(held_out), "doc_id")
-    means = {r.toxic: r.score for r in scored.groupBy("toxic").agg(F.avg("score").alias("score")).collect()}
-    assert means[1] > means[0] + 0.3
+    rejected = F.col("score") >= toxicity.THRESHOLD
+    found, wrong, toxic = scored.agg(F.count_if(rejected & (F.col("toxic") == 1)), F.count_if(rejected & (F.col("toxic") == 0)),
+                                     F.count_if(F.col("toxic") == 1)).first()
+    assert found >= 0.7 * toxic > 0 and wrong <= 0.1 * found
     kept = toxicity.drop_toxic(odd, model)
     assert kept.columns == odd.columns and 0 < kept.count() <= len(ODD)
     toxicity.train(*toxicity.training_sample(docs, labels.limit(0)))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import exact_mean, exact_ratio, hours_between, is_true
 from ledgerwatch.operators.timeline import (
-    ROWS, SQUARES, TOTAL, VALS, money_measures, running_totals, sample_std,
+    ROWS, SQUARES, TOTAL, VALS, mean, money_measures, running_totals, sample_std,
 )
+from ledgerwatch.session import stored
 from ledgerwatch.settings import (
     DEFAULT_SETTINGS, NO_MERCHANT_CATEGORY, NO_MERCHANT_NAME, NO_MERCHANT_RATING, RuleSettings,
 )
@@ -47,6 +48,30 @@ VIEW_FLAGS = ("country_mismatch_flag", "night_transaction_flag", "high_risk_merc
               "sudden_spend_increase_flag", "velocity_flag")
 
 
+def history_totals(transactions: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Raw transactions with a time and their account's running totals before each.
+
+    Probe rows (``_kind`` 0) hold the totals at t + 1 microsecond, t - 1 h and
+    t - 24 h for each distinct time t (``_at``) of an account.
+    """
+    raw = transactions.filter(F.col(TS).isNotNull())
+    raw = raw.withColumn("_tie", F.xxhash64(*[F.col(c) for c in raw.columns]))
+    facts = raw.withColumn("_kind", F.lit(1)).withColumn("_probe", F.lit(None).cast("string")) \
+        .withColumn("_at", F.lit(None).cast("timestamp_ntz"))
+    offsets = {
+        "upto": F.make_dt_interval(secs=F.lit(0.000001)),
+        "h1": -F.make_dt_interval(hours=F.lit(1)),
+        "h24": -F.make_dt_interval(hours=F.lit(24)),
+    }
+    probes = raw.select(KEY, F.col(TS).alias("_at")).distinct().select(KEY, "_at", F.lit(0).alias("_kind"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("_probe"), (F.col("_at") + offset).alias(TS)) for name, offset in offsets.items()])))
+    rows = facts.unionByName(probes, allowMissingColumns=True)
+    kind = F.col("_kind")
+    order = [kind, ID, "created_at", *[F.col(c).asc_nulls_first() for c in RAW_TIEBREAK], "_tie"]
+    return running_totals(rows, KEY, TS, order,
+                          money_measures(F.col("amount"), kind == 1), settings)
+
+
 def recent_account_history(transactions: DataFrame,
                            settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Raw transactions with a time, plus their account's recent history.
@@ -59,30 +84,11 @@ def recent_account_history(transactions: DataFrame,
     [t - 1 h, t] or [t - 24 h, t], every row tied at t included.
 
     Raw rows may repeat exactly, so results are attached by (account, position)
-    and (account, time) rather than by transaction id. Probes are placed at
-    t + 1 microsecond, t - 1 h and t - 24 h for each distinct (account, time).
+    and (account, time) rather than by transaction id.
     """
-    raw = transactions.filter(F.col(TS).isNotNull())
-    raw = raw.withColumn("_tie", F.xxhash64(*[F.col(c) for c in raw.columns]))
-    facts = raw.withColumn("_kind", F.lit(1)).withColumn("_probe", F.lit(None).cast("string")) \
-        .withColumn("_at", F.lit(None).cast("timestamp_ntz"))
-    times = raw.select(KEY, TS).distinct()
-    offsets = {
-        "upto": F.make_dt_interval(secs=F.lit(0.000001)),
-        "h1": -F.make_dt_interval(hours=F.lit(1)),
-        "h24": -F.make_dt_interval(hours=F.lit(24)),
-    }
-    rows = facts
-    for name, offset in offsets.items():
-        probe = times.select(
-            KEY, (F.col(TS) + offset).alias(TS), F.col(TS).alias("_at"),
-            F.lit(0).alias("_kind"), F.lit(name).alias("_probe"))
-        rows = rows.unionByName(probe, allowMissingColumns=True)
+    # Three readers follow: stored, the history is computed once.
+    totals = stored(history_totals(transactions, settings), "account-history")
     kind = F.col("_kind")
-    order = [kind, ID, "created_at", *[F.col(c).asc_nulls_first() for c in RAW_TIEBREAK], "_tie"]
-    totals = running_totals(rows, KEY, TS, order,
-                            money_measures(F.col("amount"), kind == 1), settings)
-    facts_out = totals.filter(kind == 1).withColumn("_seq", F.col(ROWS) + 1)
 
     def at(name: str) -> Column:
         return F.max(F.when(F.col("_probe") == name, F.col(ROWS)))
@@ -91,33 +97,22 @@ def recent_account_history(transactions: DataFrame,
         (at("upto") - F.coalesce(at("h1"), F.lit(0))).alias("transactions_last_hour"),
         (at("upto") - F.coalesce(at("h24"), F.lit(0))).alias("transactions_last_24h"),
     )
-
     # Last-n totals: running totals now minus running totals n rows earlier.
-    n = settings.recent_window_rows
-    narrow = facts_out.select(KEY, "_seq", TS, VALS, TOTAL, SQUARES)
-    earlier = narrow.select(
-        F.col(KEY).alias("_k"), (F.col("_seq") + n).alias("_s"),
-        F.col(VALS).alias("_v0"), F.col(TOTAL).alias("_t0"), F.col(SQUARES).alias("_q0"),
-    )
-    recent = (
-        narrow.join(earlier, (F.col(KEY) == F.col("_k")) & (F.col("_seq") == F.col("_s")), "left")
-        .select(
-            KEY, "_seq", TS,
-            (F.col(VALS) - F.coalesce(F.col("_v0"), F.lit(0))).alias("_recent_values"),
-            (F.coalesce(F.col(TOTAL), F.lit(0)) - F.coalesce(F.col("_t0"), F.lit(0))).alias("_recent_total"),
-            (F.coalesce(F.col(SQUARES), F.lit(0)) - F.coalesce(F.col("_q0"), F.lit(0))).alias("_recent_squares"),
-        )
-        .join(counts, [KEY, TS], "left")
-    )
-    cnt = F.col("_recent_values")
-    stats = recent.select(
-        KEY, "_seq", "_recent_values", "_recent_total",
-        F.when(cnt > 0, (F.col("_recent_total").cast("decimal(24,2)")
-                         / cnt.cast("decimal(20,0)")).cast("double")).alias("prior_avg_amount"),
-        sample_std(cnt, F.col("_recent_total"), F.col("_recent_squares")).alias("prior_std_amount"),
+    earlier = totals.filter(kind == 1).select(
+        KEY, (F.col(ROWS) + settings.recent_window_rows).alias(ROWS),
+        *[F.col(c).alias("_earlier" + c) for c in (VALS, TOTAL, SQUARES)])
+
+    def recent(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)) - F.coalesce("_earlier" + name, F.lit(0))
+
+    rows = totals.filter(kind == 1).join(earlier, [KEY, ROWS], "left").join(counts, [KEY, TS], "left").withColumns({
+        "_recent_values": recent(VALS), "_recent_total": recent(TOTAL), "_recent_squares": recent(SQUARES)})
+    return rows.select(
+        *transactions.columns, "_recent_values", "_recent_total",
+        mean(F.col("_recent_values"), F.col("_recent_total")).alias("prior_avg_amount"),
+        sample_std(F.col("_recent_values"), F.col("_recent_total"), F.col("_recent_squares")).alias("prior_std_amount"),
         "transactions_last_hour", "transactions_last_24h",
     )
-    return facts_out.select(*transactions.columns, "_seq").join(stats, [KEY, "_seq"], "inner").drop("_seq")
 
 
 def transaction_risk_features(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerwatch.operators.features import engineer_features
-from ledgerwatch.operators.views import transaction_risk_features
+from ledgerwatch.operators.views import history_totals, transaction_risk_features
 from ledgerwatch.plans.stages import clean_stage
 from ledgerwatch.sources.tables import read_tables
 
@@ -25,4 +25,7 @@ def test_view_plan_prunes_and_pushes_filters(spark, small_tables):
                                      t["merchants"])
     plan = _plan(view)
     assert "EvalPython" not in plan and "SinglePartition" not in plan
-    assert "PushedFilters: [IsNotNull(transaction_ts)" in plan
+    assert "Window" not in plan  # the history is stored before the view reads it
+    history = _plan(history_totals(t["bank_transactions"]))
+    assert "EvalPython" not in history and "SinglePartition" not in history
+    assert "PushedFilters: [IsNotNull(transaction_ts)" in history

@@ -195,7 +195,11 @@ def _joined_measures() -> list:
 def fraud_overview_daily(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     """Daily volume, value, alerted and fraud counts, rates and mean alert score."""
     rows = _with_alert_weights(transactions, alerts).withColumn("transaction_date", F.to_date(TS))
-    daily = rows.groupBy("transaction_date").agg(*_joined_measures())
+    return overview_rows(rows.groupBy("transaction_date").agg(*_joined_measures()))
+
+
+def overview_rows(daily: DataFrame) -> DataFrame:
+    """The daily overview from each date's totals over transactions left-joined to alerts."""
     return daily.select(
         "transaction_date",
         F.col("_tx_rows").cast("long").alias("transaction_count"),

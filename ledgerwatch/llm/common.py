@@ -51,9 +51,10 @@ def per_text(function: Callable[[list[str]], dict[str, list]], schema: str,
 
 
 def with_text_columns(docs: DataFrame, column: Column, names: list[str]) -> DataFrame:
-    """``docs`` with the fields ``names`` of a struct column in place of columns so named."""
+    """``docs`` with the fields ``names`` of a struct column in place of columns so named, in any case."""
     holder = free_name(docs, "computed")
-    kept = [F.col(quoted(c)) for c in docs.columns if c not in names]
+    replaced = {name.lower() for name in names}
+    kept = [F.col(quoted(c)) for c in docs.columns if c.lower() not in replaced]
     return docs.withColumn(holder, column).select(*kept, *[F.col(holder)[n].alias(n) for n in names])
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import languages, line_quality, merkle, pieces, repeated_text, sharding, simhash, source_mixing, token_counts, toxicity
-from ledgerwatch.llm.common import read_documents
+from ledgerwatch.llm import (
+    infilling, languages, line_quality, merkle, pieces, repeated_text, secret_scan, sharding, simhash, source_mixing,
+    token_counts, toxicity, vector_clusters,
+)
+from ledgerwatch.llm.common import read_documents, stored
 
 # The largest source is held to a fifth of the mixture, and a small curated one is
 # raised to a tenth; all others keep their proportions.
@@ -95,3 +99,38 @@ def line_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     return line_quality.clean_lines(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "kept_share")
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's cluster and distance, with the totals and a digest of its cluster."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    found, centroids = vector_clusters.cluster_vectors(vectors)
+    found = stored(found, "clustered-vectors")
+    # One row for each centroid, however many vectors there are.
+    totals = {row.cluster: int(row.total) for row in found.groupBy("cluster").agg(
+        F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")).collect()}
+    clusters = spark.createDataFrame(
+        [(cluster, total, sum(totals.values()), hashlib.sha256(",".join(map(str, centroids[cluster])).encode()).hexdigest())
+         for cluster, total in totals.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.withColumnRenamed("id", "vec_id").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document was cut for infilling, with digests of the result and of the text restored from it."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    return infilling.rotate_texts(docs).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("rotated", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"))
+
+
+def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets."""
+    found = secret_scan.find_secrets(read_documents(spark, tables_dir).select("doc_id", "text"))
+    spans = F.col("secrets")
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secret_scan.KNOWN_KINDS]
+    known = F.filter(spans, lambda s: s["kind"].isin(*secret_scan.KNOWN_KINDS))
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(known), 256).alias("base_sha256"),
+                        secret_scan.listed(spans).alias("spans"))

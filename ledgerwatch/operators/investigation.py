@@ -205,9 +205,9 @@ def outcome_totals(outcomes: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over the raw tables registered under their names).
 def _over_stages(select: str) -> str:
-    from ledgerwatch.operators.reports import _over_scored
+    from ledgerwatch.operators.reports import over_stages
 
-    return _over_scored(select)
+    return over_stages(select)
 
 
 MERCHANT_BURST_ALERTS_SQL = _over_stages("""

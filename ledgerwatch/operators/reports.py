@@ -311,7 +311,7 @@ def case_outcome_rates(cases: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over the raw tables registered under their names). Each
 # report reads the rules-only scored stage, built by the chain below.
-def _over_scored(select: str) -> str:
+def over_stages(select: str) -> str:
     from ledgerwatch.operators.cleaning import CLEAN_TRANSACTIONS_SQL
     from ledgerwatch.operators.features import ENGINEER_FEATURES_SQL
     from ledgerwatch.operators.scoring import RULES_SCORED_SQL
@@ -328,7 +328,7 @@ _FIVE = """count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(24,2)) AS
 
 _BANDS = "(VALUES ('Critical', 0), ('High', 1), ('Medium', 2), ('Low', 3)) AS b(risk_band, pos)"
 
-EXECUTIVE_SUMMARY_SQL = _over_scored("""
+EXECUTIVE_SUMMARY_SQL = over_stages("""
 SELECT metric, value FROM (
   SELECT 'Total transactions' AS metric, count(*)::DOUBLE AS value, 1 AS pos FROM scored
   UNION ALL SELECT 'Total transaction value', round(coalesce(sum(amount), 0), 2)::DOUBLE, 2 FROM scored
@@ -342,13 +342,13 @@ SELECT metric, value FROM (
 ) ORDER BY pos
 """)
 
-RISK_BAND_DISTRIBUTION_SQL = _over_scored(f"""
+RISK_BAND_DISTRIBUTION_SQL = over_stages(f"""
 SELECT b.risk_band, count(s.transaction_id) AS transaction_count
 FROM {_BANDS} LEFT JOIN scored s ON s.risk_band = b.risk_band
 GROUP BY b.risk_band, b.pos ORDER BY b.pos
 """)
 
-REVIEW_PRIORITY_COUNTS_SQL = _over_scored("""
+REVIEW_PRIORITY_COUNTS_SQL = over_stages("""
 SELECT p.review_priority, count(s.transaction_id) AS transaction_count
 FROM (VALUES ('Immediate Review', 0), ('Same Day Review', 1), ('Standard Review', 2), ('Monitor', 3))
   AS p(review_priority, pos)
@@ -356,7 +356,7 @@ LEFT JOIN scored s ON s.review_priority = p.review_priority
 GROUP BY p.review_priority, p.pos ORDER BY p.pos
 """)
 
-BAND_FRAUD_PRECISION_SQL = _over_scored(f"""
+BAND_FRAUD_PRECISION_SQL = over_stages(f"""
 SELECT b.risk_band, count(s.transaction_id) AS transactions,
   count(s.transaction_id) FILTER (WHERE s.fraud_label) AS confirmed_fraud,
   CASE WHEN count(s.transaction_id) > 0 THEN
@@ -366,17 +366,17 @@ FROM {_BANDS} LEFT JOIN scored s ON s.risk_band = b.risk_band
 GROUP BY b.risk_band, b.pos ORDER BY b.pos
 """)
 
-CUSTOMER_RISK_SUMMARY_SQL = _over_scored(f"""
+CUSTOMER_RISK_SUMMARY_SQL = over_stages(f"""
 SELECT customer_id, customer_name, customer_segment, kyc_risk_rating, {_FIVE}
 FROM scored GROUP BY ALL ORDER BY high_risk_count DESC, avg_risk_score DESC
 """)
 
-MERCHANT_CATEGORY_SUMMARY_SQL = _over_scored(f"""
+MERCHANT_CATEGORY_SUMMARY_SQL = over_stages(f"""
 SELECT merchant_category, merchant_risk_rating, {_FIVE}
 FROM scored GROUP BY ALL ORDER BY high_risk_count DESC, avg_risk_score DESC
 """)
 
-DAILY_RISK_SUMMARY_SQL = _over_scored("""
+DAILY_RISK_SUMMARY_SQL = over_stages("""
 SELECT transaction_date, count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(24,2)) AS total_amount,
   count(*) FILTER (WHERE risk_band IN ('Critical', 'High')) AS high_risk_count,
   count(*) FILTER (WHERE fraud_label) AS confirmed_fraud_count,
@@ -384,25 +384,25 @@ SELECT transaction_date, count(*) AS transaction_count, CAST(sum(amount) AS DECI
 FROM scored GROUP BY transaction_date ORDER BY transaction_date
 """)
 
-DAILY_TREND_SQL = _over_scored("""
+DAILY_TREND_SQL = over_stages("""
 SELECT transaction_date, count(*) AS transactions,
   count(*) FILTER (WHERE risk_band IN ('Critical', 'High')) AS high_risk,
   count(*) FILTER (WHERE fraud_label) AS confirmed_fraud
 FROM scored GROUP BY transaction_date ORDER BY transaction_date
 """)
 
-TOP_RISK_CATEGORIES_SQL = _over_scored("""
+TOP_RISK_CATEGORIES_SQL = over_stages("""
 SELECT merchant_category, count(*) AS transaction_count, avg(final_risk_score) AS avg_risk_score
 FROM scored GROUP BY merchant_category
 ORDER BY avg_risk_score DESC, merchant_category LIMIT 10
 """)
 
-TOP_RISK_TRANSACTIONS_SQL = _over_scored("""
+TOP_RISK_TRANSACTIONS_SQL = over_stages("""
 SELECT transaction_id, customer_name || ' #' || CAST(transaction_id AS VARCHAR) AS label, final_risk_score
 FROM scored ORDER BY final_risk_score DESC, transaction_id LIMIT 10
 """)
 
-HEADLINE_INSIGHTS_SQL = _over_scored("""
+HEADLINE_INSIGHTS_SQL = over_stages("""
 SELECT t.*, c.customer_name AS top_customer_name, c.avg_score AS top_customer_avg_score,
   g.merchant_category AS top_category, g.avg_score AS top_category_avg_score
 FROM (SELECT count(*) AS total_transactions,
@@ -417,13 +417,13 @@ LEFT JOIN (SELECT merchant_category, avg(final_risk_score) AS avg_score FROM sco
            GROUP BY merchant_category ORDER BY avg_score DESC, merchant_category LIMIT 1) g ON true
 """)
 
-CATEGORY_SCORE_SUMMARY_SQL = _over_scored("""
+CATEGORY_SCORE_SUMMARY_SQL = over_stages("""
 SELECT merchant_category, count(*) AS transactions, avg(final_risk_score) AS avg_risk_score,
   count(*) FILTER (WHERE fraud_label) AS confirmed_fraud
 FROM scored GROUP BY merchant_category ORDER BY avg_risk_score DESC
 """)
 
-KPI_MEASURES_SQL = _over_scored("""
+KPI_MEASURES_SQL = over_stages("""
 SELECT count(*) AS total_transactions,
   CAST(sum(amount) AS DECIMAL(24,2)) AS total_transaction_value,
   count(*) FILTER (WHERE risk_band IN ('Critical', 'High')) AS high_risk_transactions,
@@ -436,21 +436,21 @@ SELECT count(*) AS total_transactions,
 FROM scored
 """)
 
-SLICE_REVIEW_QUEUE_SQL = _over_scored("""
+SLICE_REVIEW_QUEUE_SQL = over_stages("""
 SELECT transaction_id, customer_name, amount, merchant_category, final_risk_score, risk_band,
   recommended_action
 FROM scored WHERE risk_band IN ('Critical', 'High')
 ORDER BY final_risk_score DESC, transaction_id
 """)
 
-TOP_RISK_CUSTOMERS_SQL = _over_scored(f"""
+TOP_RISK_CUSTOMERS_SQL = over_stages(f"""
 SELECT * FROM (
   SELECT customer_id, customer_name, customer_segment, kyc_risk_rating, {_FIVE}
   FROM scored GROUP BY ALL)
 ORDER BY avg_risk_score DESC, customer_id LIMIT 10
 """)
 
-RULE_FLAG_MATRIX_SQL = _over_scored("""
+RULE_FLAG_MATRIX_SQL = over_stages("""
 SELECT merchant_category, transaction_channel, count(*) AS transactions,
   count(*) FILTER (WHERE country_mismatch_flag) AS country_mismatch_count,
   count(*) FILTER (WHERE night_transaction_flag) AS night_transaction_count,
@@ -464,13 +464,13 @@ SELECT merchant_category, transaction_channel, count(*) AS transactions,
 FROM features GROUP BY merchant_category, transaction_channel
 """)
 
-MERCHANT_RISK_RANKING_SQL = _over_scored(f"""
+MERCHANT_RISK_RANKING_SQL = over_stages(f"""
 SELECT merchant_id, merchant_name, merchant_category, merchant_risk_rating, {_FIVE}
 FROM scored WHERE merchant_id IS NOT NULL GROUP BY ALL
 ORDER BY high_risk_count DESC, avg_risk_score DESC, merchant_id
 """)
 
-MONTHLY_FRAUD_TREND_SQL = _over_scored("""
+MONTHLY_FRAUD_TREND_SQL = over_stages("""
 , m AS (
   SELECT date_trunc('month', transaction_date)::DATE AS month_start, count(*) AS transaction_count,
     CAST(sum(amount) AS DECIMAL(24,2)) AS total_amount,
@@ -485,7 +485,7 @@ FROM m LEFT JOIN m p ON p.month_start = m.month_start - INTERVAL 1 MONTH
 ORDER BY m.month_start
 """)
 
-FRAUD_BY_COUNTRY_CHANNEL_SQL = _over_scored("""
+FRAUD_BY_COUNTRY_CHANNEL_SQL = over_stages("""
 SELECT transaction_country, transaction_channel, count(*) AS transaction_count,
   CAST(sum(amount) AS DECIMAL(24,2)) AS total_amount,
   count(*) FILTER (WHERE fraud_label) AS confirmed_fraud_count,
@@ -494,7 +494,7 @@ SELECT transaction_country, transaction_channel, count(*) AS transaction_count,
 FROM scored GROUP BY transaction_country, transaction_channel
 """)
 
-ALERT_SCORE_AGREEMENT_SQL = _over_scored("""
+ALERT_SCORE_AGREEMENT_SQL = over_stages("""
 SELECT f.alert_severity, count(*) AS alert_count,
   count(*) FILTER (WHERE s.risk_band IN ('Critical', 'High')) AS high_risk_count,
   (count(*) FILTER (WHERE s.risk_band IN ('Critical', 'High')))::DOUBLE / count(*) AS agreement_share,
@@ -515,11 +515,11 @@ SELECT date_trunc('month', case_opened_ts)::DATE AS month_start, count(*) AS cas
 FROM case_reviews GROUP BY 1 ORDER BY 1
 """
 
-SCORED_STAGE_SQL = _over_scored("SELECT * FROM scored")
-HIGH_RISK_QUEUE_SQL = _over_scored("SELECT * FROM scored WHERE risk_band IN ('Critical', 'High')")
-FEATURE_STAGE_SQL = _over_scored("SELECT * FROM features")
-CLEAN_STAGE_SQL = _over_scored("SELECT * FROM clean")
-STREAMING_RESULT_SQL = _over_scored("""
+SCORED_STAGE_SQL = over_stages("SELECT * FROM scored")
+HIGH_RISK_QUEUE_SQL = over_stages("SELECT * FROM scored WHERE risk_band IN ('Critical', 'High')")
+FEATURE_STAGE_SQL = over_stages("SELECT * FROM features")
+CLEAN_STAGE_SQL = over_stages("SELECT * FROM clean")
+STREAMING_RESULT_SQL = over_stages("""
 SELECT transaction_id, account_id, transaction_ts, triggered_rule_count, rule_based_risk_score, risk_band
 FROM scored
 """)

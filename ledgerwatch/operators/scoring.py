@@ -15,7 +15,7 @@ from ledgerwatch.settings import DEFAULT_SETTINGS, RuleSettings
 from ledgerwatch.sources.schemas import SCORED_COLUMNS
 
 
-def _tier(value: Column, tiers) -> Column:
+def tier_points(value: Column, tiers) -> Column:
     expr = F.lit(0)
     for threshold, points in reversed(tiers):
         expr = F.when(value >= threshold, F.lit(points)).otherwise(expr)
@@ -36,7 +36,7 @@ def rule_score(settings: RuleSettings = DEFAULT_SETTINGS, columns=None) -> Colum
             score = score + F.when(is_true(flag), F.lit(weight)).otherwise(F.lit(0))
     ratio = F.coalesce(F.col("amount_to_prior_avg_ratio").cast("double"), F.lit(1.0))
     z = F.coalesce(F.col("amount_z_score").cast("double"), F.lit(0.0))
-    score = score + _tier(ratio, settings.ratio_tiers) + _tier(z, settings.z_score_tiers)
+    score = score + tier_points(ratio, settings.ratio_tiers) + tier_points(z, settings.z_score_tiers)
     return F.round(F.least(F.greatest(score, F.lit(0.0)), F.lit(100.0)), 2).cast("double")
 
 

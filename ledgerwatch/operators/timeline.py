@@ -34,10 +34,10 @@ from pyspark.sql import functions as F
 from ledgerwatch.settings import DEFAULT_SETTINGS, RuleSettings
 
 
-
-def _epoch() -> Column:
+def epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
+
 # Column names used internally; all start with an underscore and are dropped.
 CHUNK = "_chunk"
 ROWS = "_rows"          # number of fact rows
@@ -49,7 +49,7 @@ PEAK = "_peak"          # maximum amount
 
 def with_chunks(df: DataFrame, ts: str, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add ``_chunk``, the time bucket of each row."""
-    seconds = F.timestamp_diff("SECOND", _epoch(), F.col(ts))
+    seconds = F.timestamp_diff("SECOND", epoch(), F.col(ts))
     return df.withColumn(CHUNK, F.floor(seconds / F.lit(settings.chunk_seconds)).cast("long"))
 
 

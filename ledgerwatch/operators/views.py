@@ -10,14 +10,13 @@ large tables are combined map-side instead of being multiplied by joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import exact_mean, exact_ratio, hours_between, is_true
 from ledgerwatch.operators.timeline import (
     ROWS, SQUARES, TOTAL, VALS, mean, money_measures, running_totals, sample_std,
 )
-from ledgerwatch.session import stored
 from ledgerwatch.settings import (
     DEFAULT_SETTINGS, NO_MERCHANT_CATEGORY, NO_MERCHANT_NAME, NO_MERCHANT_RATING, RuleSettings,
 )
@@ -44,34 +43,13 @@ RAW_TIEBREAK = (
     "is_international", "is_card_present", "fraud_label",
 )
 
+# Successive rows of an account that one task reads for the last-rows baseline.
+BLOCK_ROWS = 10_000
+
 VIEW_FLAGS = ("country_mismatch_flag", "night_transaction_flag", "high_risk_merchant_flag",
               "sudden_spend_increase_flag", "velocity_flag")
 
 
-def history_totals(transactions: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Raw transactions with a time and their account's running totals before each.
-
-    Probe rows (``_kind`` 0) hold the totals at t + 1 microsecond, t - 1 h and
-    t - 24 h for each distinct time t (``_at``) of an account.
-    """
-    raw = transactions.filter(F.col(TS).isNotNull())
-    raw = raw.withColumn("_tie", F.xxhash64(*[F.col(c) for c in raw.columns]))
-    facts = raw.withColumn("_kind", F.lit(1)).withColumn("_probe", F.lit(None).cast("string")) \
-        .withColumn("_at", F.lit(None).cast("timestamp_ntz"))
-    offsets = {
-        "upto": F.make_dt_interval(secs=F.lit(0.000001)),
-        "h1": -F.make_dt_interval(hours=F.lit(1)),
-        "h24": -F.make_dt_interval(hours=F.lit(24)),
-    }
-    probes = raw.select(KEY, F.col(TS).alias("_at")).distinct().select(KEY, "_at", F.lit(0).alias("_kind"), F.inline(F.array(*[
-        F.struct(F.lit(name).alias("_probe"), (F.col("_at") + offset).alias(TS)) for name, offset in offsets.items()])))
-    rows = facts.unionByName(probes, allowMissingColumns=True)
-    kind = F.col("_kind")
-    order = [kind, ID, "created_at", *[F.col(c).asc_nulls_first() for c in RAW_TIEBREAK], "_tie"]
-    return running_totals(rows, KEY, TS, order,
-                          money_measures(F.col("amount"), kind == 1), settings)
-
-
 def recent_account_history(transactions: DataFrame,
                            settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Raw transactions with a time, plus their account's recent history.
@@ -83,34 +61,38 @@ def recent_account_history(transactions: DataFrame,
     ``transactions_last_hour`` / ``transactions_last_24h``: rows timed in
     [t - 1 h, t] or [t - 24 h, t], every row tied at t included.
 
-    Raw rows may repeat exactly, so results are attached by (account, position)
-    and (account, time) rather than by transaction id.
+    Each row comes with two probes (``_kind`` 0) that count the rows before
+    t - 1 h and t - 24 h. Windows then read them: first over all rows of one
+    account and time, then over blocks of successive rows, each of which also
+    holds the last rows of the block before.
     """
-    # Three readers follow: stored, the history is computed once.
-    totals = stored(history_totals(transactions, settings), "account-history")
-    kind = F.col("_kind")
-
-    def at(name: str) -> Column:
-        return F.max(F.when(F.col("_probe") == name, F.col(ROWS)))
-
-    counts = totals.filter(kind == 0).groupBy(KEY, F.col("_at").alias(TS)).agg(
-        (at("upto") - F.coalesce(at("h1"), F.lit(0))).alias("transactions_last_hour"),
-        (at("upto") - F.coalesce(at("h24"), F.lit(0))).alias("transactions_last_24h"),
-    )
-    # Last-n totals: running totals now minus running totals n rows earlier.
-    earlier = totals.filter(kind == 1).select(
-        KEY, (F.col(ROWS) + settings.recent_window_rows).alias(ROWS),
-        *[F.col(c).alias("_earlier" + c) for c in (VALS, TOTAL, SQUARES)])
-
-    def recent(name: str) -> Column:
-        return F.coalesce(name, F.lit(0)) - F.coalesce("_earlier" + name, F.lit(0))
-
-    rows = totals.filter(kind == 1).join(earlier, [KEY, ROWS], "left").join(counts, [KEY, TS], "left").withColumns({
-        "_recent_values": recent(VALS), "_recent_total": recent(TOTAL), "_recent_squares": recent(SQUARES)})
-    return rows.select(
-        *transactions.columns, "_recent_values", "_recent_total",
-        mean(F.col("_recent_values"), F.col("_recent_total")).alias("prior_avg_amount"),
-        sample_std(F.col("_recent_values"), F.col("_recent_total"), F.col("_recent_squares")).alias("prior_std_amount"),
+    raw = transactions.filter(F.col(TS).isNotNull())
+    columns = raw.columns
+    copies = [F.struct(F.lit(int(hours == 0)).alias("_kind"), F.lit(hours).alias("_hours"),
+                       (F.col(TS) - F.make_dt_interval(hours=F.lit(hours))).alias("_time")) for hours in (0, 1, 24)]
+    is_row = F.col("_kind") == 1
+    rows = raw.withColumn("_tie", F.xxhash64(*columns)).select("*", F.inline(F.array(*copies))).select(
+        KEY, TS, "_kind", "_hours", "_time", *[F.when(is_row, F.col(c)).alias(c) for c in (*columns, "_tie") if c not in (KEY, TS)])
+    order = ["_kind", ID, "created_at", *[F.col(c).asc_nulls_first() for c in RAW_TIEBREAK], "_tie"]
+    counted = running_totals(rows, KEY, "_time", order, {ROWS: ("sum", is_row.cast("long"))}, settings)
+
+    tied = Window.partitionBy(KEY, TS)
+    upto = F.min(F.when(is_row, F.col(ROWS))).over(tied) + F.count_if(is_row).over(tied)
+
+    def since(hours: int) -> Column:
+        return upto - F.max(F.when(F.col("_hours") == hours, F.col(ROWS))).over(tied)
+
+    timed = counted.withColumns({"transactions_last_hour": since(1), "transactions_last_24h": since(24)}).where(is_row)
+    n = settings.recent_window_rows
+    block = F.floor(F.col(ROWS) / BLOCK_ROWS)
+    next_too = F.when(F.col(ROWS) % BLOCK_ROWS >= BLOCK_ROWS - n, F.array(block, block + 1)).otherwise(F.array(block))
+    recent = Window.partitionBy(KEY, "_block").orderBy(ROWS).rowsBetween(-n, -1)
+    measures = {name: F.sum(value).over(recent) for name, (_, value) in money_measures(F.col("amount"), F.lit(True)).items() if name in (VALS, TOTAL, SQUARES)}
+    h = timed.withColumn("_block", F.explode(next_too)).withColumns(measures).where(F.col("_block") == block)
+    values = F.coalesce(F.col(VALS), F.lit(0))
+    return h.select(
+        *columns, values.alias("_recent_values"), F.coalesce(F.col(TOTAL), F.lit(0)).alias("_recent_total"),
+        mean(values, F.col(TOTAL)).alias("prior_avg_amount"), sample_std(values, F.col(TOTAL), F.col(SQUARES)).alias("prior_std_amount"),
         "transactions_last_hour", "transactions_last_24h",
     )
 

@@ -10,46 +10,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import (
-    anomaly, behaviour, investigation, monitoring, profiling, quality, reports, views,
+    anomaly, behaviour, investigation, monitoring, profiling, quality, ranking, reports, sessions, summaries, timed_joins, views,
 )
 from ledgerwatch.operators.scoring import scored_order
 from ledgerwatch.operators.scoring import high_risk_queue as high_risk_rows
 from ledgerwatch.plans.stages import stored_stage
-from ledgerwatch.settings import DEFAULT_SETTINGS
 from ledgerwatch.sources.tables import read_tables
 
 # ---------------------------------------------------------------- dashboard views
 
 
-def _views(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Register the raw tables and the five views; returns the views by name."""
-    registered = views.register_views(spark, read_tables(spark, tables_dir), DEFAULT_SETTINGS)
-    return {name[len("vw_"):]: df for name, df in registered.items()}
-
-
 def transaction_risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _views(spark, tables_dir)
-    return spark.table("vw_transaction_risk_features")
+    t = read_tables(spark, tables_dir)
+    return views.transaction_risk_features(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"])
 
 
 def fraud_overview_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _views(spark, tables_dir)
-    return spark.table("vw_fraud_overview_daily").orderBy("transaction_date")
+    t = read_tables(spark, tables_dir)
+    return views.fraud_overview_daily(t["bank_transactions"], t["fraud_alerts"]).orderBy("transaction_date")
 
 
 def customer_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _views(spark, tables_dir)
-    return spark.table("vw_customer_risk_profile")
+    t = read_tables(spark, tables_dir)
+    return views.customer_risk_profile(t["customers"], t["accounts"], t["bank_transactions"], t["fraud_alerts"])
 
 
 def merchant_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _views(spark, tables_dir)
-    return spark.table("vw_merchant_risk_summary")
+    t = read_tables(spark, tables_dir)
+    return views.merchant_risk_summary(t["merchants"], t["bank_transactions"], t["fraud_alerts"])
 
 
 def case_review_tracker(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _views(spark, tables_dir)
-    return spark.table("vw_case_review_tracker")
+    t = read_tables(spark, tables_dir)
+    return views.case_review_tracker(t["case_reviews"], t["fraud_alerts"], t["bank_transactions"], t["accounts"],
+                                     t["customers"], t["merchants"])
 
 
 # ---------------------------------------------------------------- monitoring queries
@@ -72,9 +66,7 @@ def multi_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_alert_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_tables(spark, tables_dir)
-    return monitoring.customer_alert_concentration(views.customer_risk_profile(
-        t["customers"], t["accounts"], t["bank_transactions"], t["fraud_alerts"]))
+    return monitoring.customer_alert_concentration(customer_risk_profile(spark, tables_dir))
 
 
 def category_fraud_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,10 +83,7 @@ def rapid_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analyst_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_tables(spark, tables_dir)
-    return monitoring.analyst_performance(views.case_review_tracker(
-        t["case_reviews"], t["fraud_alerts"], t["bank_transactions"], t["accounts"],
-        t["customers"], t["merchants"]))
+    return monitoring.analyst_performance(case_review_tracker(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- data quality
@@ -374,3 +363,37 @@ def monthly_detection_performance(spark, tables_dir):
 
 def forest_holdout_accuracy(spark, tables_dir):
     return anomaly.holdout_accuracy(feature_stage(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- activity over time
+
+
+def account_sessions(spark, tables_dir):
+    return sessions.account_sessions(clean_stage(spark, tables_dir))
+
+
+def alert_last_activity(spark, tables_dir):
+    alerts = read_tables(spark, tables_dir, ("fraud_alerts",))["fraud_alerts"]
+    return timed_joins.alert_last_activity(alerts, clean_stage(spark, tables_dir))
+
+
+def case_open_activity(spark, tables_dir):
+    t = read_tables(spark, tables_dir, ("fraud_alerts", "case_reviews"))
+    return timed_joins.case_open_activity(t["case_reviews"], t["fraud_alerts"], clean_stage(spark, tables_dir))
+
+
+def impossible_travel(spark, tables_dir):
+    return timed_joins.impossible_travel(clean_stage(spark, tables_dir))
+
+
+def fraud_exposure_subtotals(spark, tables_dir):
+    """All subtotals; the clean stage has no nulls in these columns, so null means all values."""
+    return summaries.fraud_exposure(clean_stage(spark, tables_dir)).drop("subtotal_keys")
+
+
+def case_backlog_daily(spark, tables_dir):
+    return summaries.case_backlog_daily(read_tables(spark, tables_dir, ("case_reviews",))["case_reviews"])
+
+
+def customer_risk_percentile(spark, tables_dir):
+    return ranking.risk_percentiles(reports.customer_risk_summary(rules_scored_stage(spark, tables_dir)))

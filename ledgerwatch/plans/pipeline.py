@@ -1,16 +1,19 @@
 """Jobs that leave tables behind: ingest, stage runs, exports and audits.
 
-Outputs go under ``output_dir`` when given, else under the session's shared
-checkpoint folder (``ledgerwatch.session.output_location``). Every write uses
-overwrite mode, so rerunning a job after a stop replaces its earlier output.
+Outputs go under ``output_dir`` when given; writes there use overwrite mode, so
+rerunning a job after a stop replaces its earlier output. Otherwise each run gets
+a folder of its own under the session's shared checkpoint folder
+(``ledgerwatch.session.output_location``), and earlier results stay readable.
 Each job returns a small summary DataFrame of what it wrote.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import anomaly, investigation, profiling, quality, reports
+from ledgerwatch.operators import anomaly, explanations, investigation, profiling, quality, reports, summaries
 from ledgerwatch.operators.cleaning import clean_transactions as clean_operator
 from ledgerwatch.operators.features import engineer_features
 from ledgerwatch.operators.scoring import (
@@ -18,9 +21,9 @@ from ledgerwatch.operators.scoring import (
     scored_order,
 )
 from ledgerwatch.plans.stages import (
-    clean_stage, feature_stage, read_stage, stage_order, write_stage,
+    clean_stage, feature_stage, read_stage, stage_order, stored_stage, write_stage,
 )
-from ledgerwatch.session import output_location
+from ledgerwatch.session import output_location, stored
 from ledgerwatch.settings import DEFAULT_SETTINGS, RuleSettings
 from ledgerwatch.sources.files import read_csv, write_csv
 from ledgerwatch.sources.schemas import RAW_TABLES, stage_schema
@@ -28,7 +31,7 @@ from ledgerwatch.sources.tables import conform, read_tables, table_path
 
 
 def _where(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    return output_dir.rstrip("/") if output_dir else output_location(spark, job)
+    return output_dir.rstrip("/") if output_dir else output_location(spark, job, uuid.uuid4().hex)
 
 
 def _summary(spark: SparkSession, rows: list[tuple[str, int]], name: str, count: str) -> DataFrame:
@@ -74,7 +77,7 @@ def engineer_account_features(spark: SparkSession, tables_dir: str,
 def score_transactions(spark: SparkSession, tables_dir: str, contamination: float = 0.15,
                        use_model: bool = True) -> DataFrame:
     """Scored stage with the isolation forest; features are materialised once first."""
-    features_path = output_location(spark, "score_transactions", "features")
+    features_path = f"{_where(spark, None, 'score_transactions')}/features"
     features = write_stage(feature_stage(spark, tables_dir), features_path, "features")
     return score_operator(features, DEFAULT_SETTINGS, contamination, use_model).orderBy(*scored_order())
 
@@ -118,7 +121,7 @@ def run_scoring(spark: SparkSession, tables_dir: str, output_dir: str,
 
 
 def scoring_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_scoring(spark, tables_dir, output_location(spark, "scoring_run"))
+    return run_scoring(spark, tables_dir, _where(spark, None, "scoring_run"))
 
 
 # ---------------------------------------------------------------- exports and audits
@@ -165,11 +168,27 @@ def reconcile_transactions(spark: SparkSession, tables_dir: str, output_dir: str
     """Account for every received record; write the dropped ones with their reason for review."""
     target = _where(spark, output_dir, "reconcile_transactions")
     t = read_tables(spark, tables_dir, ("bank_transactions", "accounts", "customers"))
-    outcomes = investigation.record_outcomes(t["bank_transactions"], t["accounts"], t["customers"])
+    outcomes = stored(investigation.record_outcomes(t["bank_transactions"], t["accounts"], t["customers"]), "outcomes")
     outcomes.where("outcome <> 'kept'").write.mode("overwrite").parquet(f"{target}/dropped")
     return investigation.outcome_totals(outcomes)
 
 
+def score_explanations(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The points of each rule in every score; also writes each rule's totals."""
+    target = _where(spark, output_dir, "score_explanations")
+    explained = explanations.explain_scores(stored_stage(spark, tables_dir, "scored"))
+    explanations.rule_totals(explained).write.mode("overwrite").parquet(f"{target}/rule_totals")
+    return explained
+
+
+def rolling_month_activity(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one summary row per day; answer the 30 days up to each date from these rows alone."""
+    target = _where(spark, output_dir, "rolling_month_activity")
+    daily = summaries.daily_activity(stored_stage(spark, tables_dir, "clean"))
+    daily.write.mode("overwrite").parquet(f"{target}/daily_activity")
+    return summaries.rolling_activity(spark.read.parquet(f"{target}/daily_activity")).orderBy("transaction_date")
+
+
 def clean_text_extract(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
                        merchants: DataFrame) -> DataFrame:
     """Clean tables delivered as text; a value that doesn't parse becomes null."""

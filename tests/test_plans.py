@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerwatch.operators.features import engineer_features
-from ledgerwatch.operators.views import history_totals, transaction_risk_features
+from ledgerwatch.operators.views import register_views, transaction_risk_features
 from ledgerwatch.plans.stages import clean_stage
 from ledgerwatch.sources.tables import read_tables
 
@@ -25,7 +25,17 @@ def test_view_plan_prunes_and_pushes_filters(spark, small_tables):
                                      t["merchants"])
     plan = _plan(view)
     assert "EvalPython" not in plan and "SinglePartition" not in plan
-    assert "Window" not in plan  # the history is stored before the view reads it
-    history = _plan(history_totals(t["bank_transactions"]))
-    assert "EvalPython" not in history and "SinglePartition" not in history
-    assert "PushedFilters: [IsNotNull(transaction_ts)" in history
+    assert "PushedFilters: [IsNotNull(transaction_ts)" in plan
+    # Besides the rows themselves, only their totals per chunk of time read the transactions.
+    assert plan.count("bank_transactions.parquet") <= 2
+
+
+def test_registering_views_runs_no_job(spark, small_tables):
+    tracker = spark.sparkContext.statusTracker()
+    tables = read_tables(spark, small_tables)
+    spark.sparkContext.setJobGroup("registering views", "")
+    try:
+        register_views(spark, tables)
+        assert list(tracker.getJobIdsForGroup("registering views")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

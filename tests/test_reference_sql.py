@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from ledgerwatch.operators import behaviour, investigation, monitoring, profiling, quality, reports, views
+from ledgerwatch.operators import (
+    behaviour, investigation, monitoring, profiling, quality, ranking, reports, sessions, summaries, timed_joins, views,
+)
 from ledgerwatch.plans import jobs, pipeline
 from tests.compare import assert_matches_sql
 from tests.conftest import data_root
@@ -100,6 +102,13 @@ STAGE_CASES = [
     (jobs.account_velocity_by_channel, investigation.ACCOUNT_VELOCITY_BY_CHANNEL_SQL),
     (jobs.false_positive_feedback, investigation.FALSE_POSITIVE_FEEDBACK_SQL),
     (jobs.monthly_detection_performance, investigation.MONTHLY_DETECTION_PERFORMANCE_SQL),
+    (jobs.account_sessions, sessions.ACCOUNT_SESSIONS_SQL),
+    (jobs.alert_last_activity, timed_joins.ALERT_LAST_ACTIVITY_SQL),
+    (jobs.case_open_activity, timed_joins.CASE_OPEN_ACTIVITY_SQL),
+    (jobs.impossible_travel, timed_joins.IMPOSSIBLE_TRAVEL_SQL),
+    (jobs.fraud_exposure_subtotals, summaries.FRAUD_EXPOSURE_SUBTOTALS_SQL),
+    (jobs.case_backlog_daily, summaries.CASE_BACKLOG_DAILY_SQL),
+    (jobs.customer_risk_percentile, ranking.RISK_PERCENTILES_SQL),
 ]
 
 

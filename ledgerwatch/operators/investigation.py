@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.columns import count_true, is_true, micros_between, safe_ratio, strip_text
 from ledgerwatch.functions.links import components
 from ledgerwatch.operators.features import DAY, HOUR
+from ledgerwatch.operators.timed_joins import with_last_before
 from ledgerwatch.operators.timeline import running_totals
 from ledgerwatch.settings import DEFAULT_SETTINGS, RuleSettings
 
@@ -203,6 +204,24 @@ def outcome_totals(outcomes: DataFrame) -> DataFrame:
         F.coalesce("_sum", F.lit(0)).cast("decimal(24,2)").alias("total_amount"))
 
 
+def common_purchase_points(clean: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per merchant, how many of the accounts that visited it had fraud within ``within_days`` afterwards.
+
+    A visit looks for its account's last fraud up to the end of that time, so no
+    pair of a visit and a fraud is formed.
+    """
+    visits = clean.where(F.col("merchant_id").isNotNull() & F.col("fraud_label").eqNullSafe(False)).select(
+        "account_id", "merchant_id", "merchant_name", TS,
+        (F.col(TS) + F.make_dt_interval(days=F.lit(within_days), secs=F.lit(0.000001))).alias("until"))
+    checked = with_last_before(visits, "until", clean.where(is_true("fraud_label")), TS, "account_id", [])
+    visitors = checked.groupBy("merchant_id", "account_id").agg(
+        F.max("merchant_name").alias("merchant_name"), F.max(F.coalesce(F.col(f"last.{TS}") > F.col(TS), F.lit(False))).alias("later_fraud"))
+    return visitors.groupBy("merchant_id").agg(
+        F.max("merchant_name").alias("merchant_name"), F.count("*").alias("account_count"),
+        F.count_if("later_fraud").alias("later_fraud_account_count")).withColumn(
+        "later_fraud_share", safe_ratio("later_fraud_account_count", "account_count"))
+
+
 # Reference SQL (DuckDB, over the raw tables registered under their names).
 def _over_stages(select: str) -> str:
     from ledgerwatch.operators.reports import over_stages
@@ -284,3 +303,13 @@ SELECT month_start, fraud_count, alerted_count, detected_count,
   avg_hours_to_alert
 FROM m ORDER BY month_start
 """)
+
+COMMON_PURCHASE_POINTS_SQL = _over_stages("""
+SELECT v.merchant_id, any_value(v.merchant_name) AS merchant_name, count(DISTINCT v.account_id) AS account_count,
+  count(DISTINCT f.account_id) AS later_fraud_account_count,
+  count(DISTINCT f.account_id)::DOUBLE / count(DISTINCT v.account_id) AS later_fraud_share
+FROM clean v LEFT JOIN clean f ON f.account_id = v.account_id AND f.fraud_label
+  AND f.transaction_ts > v.transaction_ts AND f.transaction_ts <= v.transaction_ts + INTERVAL 30 DAY
+WHERE v.merchant_id IS NOT NULL AND v.fraud_label = false
+GROUP BY v.merchant_id
+""")

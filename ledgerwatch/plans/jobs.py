@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import (
-    anomaly, behaviour, investigation, monitoring, profiling, quality, ranking, reports, sessions, summaries, timed_joins, views,
+    anomaly, behaviour, drift, investigation, monitoring, profiling, quality, ranking, reports, sessions, summaries, timed_joins, views,
 )
 from ledgerwatch.operators.scoring import scored_order
 from ledgerwatch.operators.scoring import high_risk_queue as high_risk_rows
@@ -361,6 +361,14 @@ def monthly_detection_performance(spark, tables_dir):
     return investigation.monthly_detection_performance(clean_stage(spark, tables_dir), alerts)
 
 
+def common_purchase_points(spark, tables_dir):
+    return investigation.common_purchase_points(clean_stage(spark, tables_dir))
+
+
+def feature_drift_report(spark, tables_dir):
+    return drift.feature_drift(feature_stage(spark, tables_dir))
+
+
 def forest_holdout_accuracy(spark, tables_dir):
     return anomaly.holdout_accuracy(feature_stage(spark, tables_dir))
 

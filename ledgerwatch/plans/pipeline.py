@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import anomaly, explanations, investigation, profiling, quality, reports, summaries
+from ledgerwatch.operators import anomaly, explanations, fraud_model, investigation, profiling, quality, reports, summaries
 from ledgerwatch.operators.cleaning import clean_transactions as clean_operator
 from ledgerwatch.operators.features import engineer_features
 from ledgerwatch.operators.scoring import (
@@ -94,6 +94,15 @@ def isolation_forest_model(spark: SparkSession, tables_dir: str, output_dir: str
     return spark.read.parquet(f"{target}/nodes")
 
 
+def fraud_probability_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            share: float = 0.2) -> DataFrame:
+    """Learn fraud from all but the latest ``share`` of the rows, store the model, and score those rows with it."""
+    target = _where(spark, output_dir, "fraud_probability_model")
+    learned, later = anomaly.split_latest(stored_stage(spark, tables_dir, "features"), share)
+    fraud_model.fit_fraud_model(learned, target)
+    return fraud_model.fraud_probabilities(later, target)
+
+
 def run_scoring(spark: SparkSession, tables_dir: str, output_dir: str,
                 contamination: float = 0.15, use_model: bool = True,
                 settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -102,6 +102,7 @@ STAGE_CASES = [
     (jobs.account_velocity_by_channel, investigation.ACCOUNT_VELOCITY_BY_CHANNEL_SQL),
     (jobs.false_positive_feedback, investigation.FALSE_POSITIVE_FEEDBACK_SQL),
     (jobs.monthly_detection_performance, investigation.MONTHLY_DETECTION_PERFORMANCE_SQL),
+    (jobs.common_purchase_points, investigation.COMMON_PURCHASE_POINTS_SQL),
     (jobs.account_sessions, sessions.ACCOUNT_SESSIONS_SQL),
     (jobs.alert_last_activity, timed_joins.ALERT_LAST_ACTIVITY_SQL),
     (jobs.case_open_activity, timed_joins.CASE_OPEN_ACTIVITY_SQL),

@@ -7,6 +7,7 @@ added one by one as long as the likelihood gains more than a penalty.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +40,7 @@ class LanguageModel:
 def trigrams(text: str) -> np.ndarray:
     """How often each bucket's trigrams occur. Characters that aren't letters count as one space."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    letter = (codes >= 97) & (codes <= 122) | (codes >= 0xC0)
+    letter = (codes >= 97) & (codes <= 122) | (codes >= 0xC0) | np.isin(codes, [0xAA, 0xB5, 0xBA])
     codes = np.where(letter, codes, 32)[letter | np.append(True, letter[:-1])].astype(np.uint64)
     if len(codes) < 3:
         return np.zeros(BUCKETS, np.int64)
@@ -60,14 +61,20 @@ def learn_languages(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE, seed:
     share = F.create_map(*[x for lang, n in counts.items() for x in (F.lit(lang), F.lit(min(1.0, texts / n)))])
     drawn = known.where(uniform(seed, F.col("text")) < share[F.col("lang")])
 
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum((trigrams(t) for t in group.text.fillna("")), np.zeros(BUCKETS, np.int64))
-        return pd.DataFrame({"lang": group.lang.iloc[:1], "counts": [total.tobytes()]})
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, texts in batch.text.fillna("").groupby(batch.lang):
+                total = sum(map(trigrams, texts), np.zeros(BUCKETS, np.int64))
+                used = np.flatnonzero(total)
+                yield pd.DataFrame({"lang": lang, "bucket": used, "n": total[used]})
 
     small_batches(labelled.sparkSession)
-    rows = sorted((r[0], bytes(r[1])) for r in drawn.groupBy("lang").applyInPandas(count, "lang string, counts binary").collect())
-    table = np.stack([np.frombuffer(c, np.int64) for _, c in rows], axis=1) + SMOOTHING
-    return LanguageModel([name for name, _ in rows], table / table.sum(axis=0))
+    # At most BUCKETS rows for each language, however many texts were drawn.
+    rows = drawn.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    names = sorted(counts)
+    table = np.full((BUCKETS, len(names)), SMOOTHING)
+    table[rows.bucket, [names.index(lang) for lang in rows.lang]] += rows.n
+    return LanguageModel(names, table / table.sum(axis=0))
 
 
 def mixture(counts: np.ndarray, likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
@@ -85,8 +92,6 @@ def identify(text: str, model: LanguageModel) -> tuple[str, float, list[str], li
         return UNKNOWN, 0.0, [], []
     counts = trigrams(text)
     buckets = np.flatnonzero(counts)
-    if not len(buckets):
-        return UNKNOWN, 0.0, [], []
     counts, likelihoods = counts[buckets].astype(float), model.probabilities[buckets]
     every, _ = mixture(counts, likelihoods)
     order = np.argsort(-every, kind="stable")

@@ -29,6 +29,8 @@ HASH_SEED = 42
 SAMPLED_PER_SHARD = 16
 # Fingerprints that are compared with each other directly.
 LEAF_SIZE = 256
+# Points of a shard that one task reads from each of two blocks.
+BLOCK_SIZE = 2000
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -134,8 +136,12 @@ def linked(points: np.ndarray, most_bits: int) -> list[np.ndarray]:
     return found
 
 
-def link_fingerprints(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """Links ``a``, ``b`` that connect the distinct values of ``fingerprint`` within ``most_bits`` bits."""
+def link_fingerprints(fingerprints: DataFrame, most_bits: int = MOST_BITS, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Links ``a``, ``b`` that connect the distinct values of ``fingerprint`` within ``most_bits`` bits.
+
+    A dense cluster can fill one shard. Shards of more than ``block_size`` points are
+    cut into blocks, and each pair of blocks is searched in a task of its own.
+    """
     total = fingerprints.count()
     depth = math.ceil(math.log2(max(1, total)) / 2)
     share = min(1.0, SAMPLED_PER_SHARD * 2 ** depth / max(1, total))
@@ -155,8 +161,13 @@ def link_fingerprints(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> Da
         pairs = np.concatenate([np.empty((2, 0), np.uint64), *linked(points, most_bits)], axis=1).view(np.int64)
         return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
-    dealt = fingerprints.mapInPandas(deal, "shard int, fingerprint long")
-    return dealt.groupBy("shard").applyInPandas(link, "a long, b long")
+    dealt = stored(fingerprints.mapInPandas(deal, "shard int, fingerprint long"), "shards")
+    # One row for each large shard; the tree has about as many shards as the square root of the points.
+    large = dealt.groupBy("shard").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks")).where("blocks > 1")
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
+    paired = dealt.join(F.broadcast(large), "shard", "left").select("shard", "fingerprint", F.coalesce(own, F.lit(0)).alias("own"), other.alias("other"))
+    return paired.groupBy("shard", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).applyInPandas(link, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
@@ -195,10 +206,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, mo
 
     Keeps the columns of ``docs``. Of rows repeated as a whole, one stays.
     """
-    hashed, copy = free_name(docs, "text_hash"), free_name(docs, "copy")
+    hashed, copy, kept_id, kept_hash = (free_name(docs, name) for name in ("text_hash", "copy", "kept_id", "kept_hash"))
     kept = near_duplicate_groups(docs, shingle_words, most_bits).where("first").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col(hashed) == F.col("kept_hash"))
+        F.col("doc_id").alias(kept_id), F.col("text_hash").alias(kept_hash)).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(hashed) == F.col(kept_hash))
     stay = docs.withColumn(hashed, F.xxhash64("text")).join(stored(kept, "kept"), same, "left_semi")
     once = stay.withColumn(copy, F.row_number().over(Window.partitionBy("doc_id", hashed).orderBy(hashed)))
     return once.where(F.col(copy) == 1).select(*[quoted(c) for c in docs.columns])

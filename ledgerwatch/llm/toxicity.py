@@ -5,7 +5,8 @@ is another: a long clean text holds many a telling n-gram once, by chance.
 A feature is scaled by the logarithm of how much more often toxic texts have it
 than others (the log-count ratio of naive Bayes). A logistic regression on the
 scaled features gives the score. The model is trained on a bounded sample of
-labelled texts.
+labelled texts. Length, strength and steps below gave the least log loss in a
+cross-validation among training labels.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from ledgerwatch.llm.source_mixing import uniform
 BUCKETS = 1 << 18
 # One feature for an n-gram's occurrence and one for its repetition.
 FEATURES = 2 * BUCKETS
-LENGTH = 5
+LENGTH = 6
 # Texts of each class to train on, in expectation: the bound of what the one
 # training task holds. Held-out accuracy hardly changes beyond.
 TRAINING_TEXTS = 3000
@@ -35,9 +36,9 @@ SMOOTHING = 1.0
 LEAST_RATIO = 0.4
 # Nor have those whose shares of toxic and other texts differ by fewer standard
 # errors. Without this, a small training set drowns telling n-grams in chance ones.
-LEAST_DEVIATION = 4.0
-SHRINKAGE = 1e-2
-STEPS = 100
+LEAST_DEVIATION = 3.0
+SHRINKAGE = 0.1
+STEPS = 300
 THRESHOLD = 0.7
 
 

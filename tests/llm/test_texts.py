@@ -107,14 +107,15 @@ def roots(keys, pairs) -> dict:
     return {k: find(k) for k in keys}
 
 
-def test_linked_fingerprints_lose_no_link(spark):
+@pytest.mark.parametrize("block_size", [simhash.BLOCK_SIZE, 40])
+def test_linked_fingerprints_lose_no_link(spark, block_size):
     draw = np.random.default_rng(4)
     # Made-up fingerprints: a third lie around one point, the others around many.
     centres = draw.integers(0, 2 ** 63, 300, dtype=np.uint64)
     points = [int(centres[0 if i % 3 == 0 else i % 300]) ^ sum(1 << int(b) for b in draw.integers(0, 64, draw.integers(0, 4))) for i in range(3000)]
     points = np.unique(np.array(points, np.uint64))
     frame = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "fingerprint long")
-    found = {r.key: r.root for r in components(simhash.link_fingerprints(frame)).collect()}
+    found = {r.key: r.root for r in components(simhash.link_fingerprints(frame, block_size=block_size)).collect()}
     signed = points.view(np.int64).tolist()
     pairs = [(signed[i], signed[i + 1 + j]) for i in range(len(points)) for j in np.flatnonzero(np.bitwise_count(points[i + 1:] ^ points[i]) <= 2)]
     expected = roots(signed, pairs)
@@ -245,3 +246,25 @@ def test_toxicity_of_held_out_documents(docs, odd, spark, medium_tables):
     kept = toxicity.drop_toxic(odd, model)
     assert kept.columns == odd.columns and 0 < kept.count() <= len(ODD)
     toxicity.train(*toxicity.training_sample(docs, labels.limit(0)))
+
+
+def test_every_letter_has_a_language(spark):
+    rows = [("en", "the house and the garden"), ("de", "das Haus und der Garten"), (None, "no language")]
+    model = languages.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.names == ["de", "en"]
+    letters = [chr(i) for i in range(0x11000) if chr(i).isalpha()]
+    assert {languages.identify(text, model)[0] for text in (*letters[::50], "ª", "µ", "1º", "\u00b5\n")} <= {"de", "en"}
+    assert languages.identify("12 ×÷ ...", model)[0] == "und"
+
+
+def test_columns_with_clashing_names_and_empty_tables(spark, odd):
+    vocabulary = pieces.read_vocabulary(vocabulary_file("piece_bpe_32k.model"))
+    model = languages.learn_languages(odd.select("text", F.lit("en").alias("lang")))
+    toxic = toxicity.train(*toxicity.training_sample(odd, odd.select("doc_id", F.lit(1).alias("toxic")).limit(0)))
+    clashing = odd.select("*", *[F.lit("x").alias(name) for name in ("kept_id", "Kept_Hash", "Text_Hash", "Kept", "N_Tokens", "Lang_Pred", "Restored", "Toxicity")])
+    for operator in (simhash.drop_near_duplicates, line_quality.clean_lines, lambda docs: pieces.encode_pieces(docs, vocabulary),
+                     lambda docs: token_counts.count_tokens(docs, vocabulary_file("word_bpe_49k.json")),
+                     lambda docs: languages.identify_languages(docs, model), lambda docs: toxicity.drop_toxic(docs, toxic)):
+        found = operator(clashing)
+        assert len({name.lower() for name in found.columns}) == len(found.columns) and found.count() > 0
+        assert operator(clashing.limit(0)).count() == 0

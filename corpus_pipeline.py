@@ -34,7 +34,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each copy's vocabulary pieces, in the order of the mixture."""
+    """Each copy's vocabulary pieces."""
     vocabulary = pieces.read_vocabulary(jobs.tokenizer_file("piece_bpe_32k.model"))
     return pieces.encode_pieces(docs.select("doc_id", "source", "lang", "text"), vocabulary).drop("text")
 

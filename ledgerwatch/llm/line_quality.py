@@ -36,12 +36,17 @@ MARKS = regex.compile(r"[#*$%&<>{}=\\^~]{2,}|[!?]{2,}")
 SEPARATOR = regex.compile(r"[|»›•·]|(?<= )[>/](?= )")
 BOILERPLATE = regex.compile(
     r"(?i)\b(all rights reserved|licensed under|released under the|this work is licensed|cookie policy|privacy policy"
-    r"|terms of (?:use|service)|enable javascript|lorem ipsum|subscribe to our newsletter|copyright (?:©|\(c\)|\d{4}))")
+    r"|terms of (?:use|service)|enable javascript|lorem ipsum|subscribe to our newsletter|copyright (?:©|\(c\)|\d{4})"
+    r"|tous droits réservés|alle rechte vorbehalten|todos los derechos reservados|todos os direitos reservados"
+    r"|tutti i diritti riservati|alle rechten voorbehouden|wszelkie prawa zastrzeżone|все права защищены)"
+    r"|版权所有|版權所有|無断転載|© ?\d{4}")
+# Scripts written without spaces between words; two of their characters count as a word.
+UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 
 
 def line_fails(line: str) -> str | None:
     """The rule that a line with a word fails: ``boilerplate``, ``navigation`` or ``punctuation``."""
-    words = line.count(" ") + 1
+    words = line.count(" ") + 1 + (0 if line.isascii() else len(UNSPACED.findall(line)) // 2)
     if BOILERPLATE.search(line):
         return "boilerplate"
     if len(SEPARATOR.findall(line)) > NAVIGATION_PER_WORD * words:

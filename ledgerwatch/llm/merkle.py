@@ -7,6 +7,7 @@ branches whose hashes differ need to be followed to locate an edit.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
@@ -27,6 +28,9 @@ PASSAGE = regex.compile(r"[^.!?]{0,30}[^.!?\s]{0,30}[.!?\s]*")
 PARAGRAPHS_PER_SECTION = 8
 # Groups of neighbouring documents for each shuffle partition, to even out their sizes.
 GROUPS_PER_PARTITION = 8
+# Characters that a fingerprint gives to the root's hash, and to that of a section or paragraph.
+ROOT = 32
+BRANCH = 8
 
 
 def tree(text: str) -> list[list[list[str]]]:
@@ -48,35 +52,56 @@ def node(children: list[str]) -> str:
     return hashlib.blake2b(",".join(children).encode(), digest_size=16).hexdigest()
 
 
+def branch(children: list[str]) -> str:
+    """The part of a node's hash that a fingerprint shows."""
+    return node(children)[:BRANCH]
+
+
+def shown_passages(paragraph: list[str]) -> str:
+    """Three bytes of each passage's hash, as four characters."""
+    return base64.urlsafe_b64encode(bytes.fromhex("".join(p[:6] for p in paragraph))).decode()
+
+
 def fingerprint(text: str) -> str:
-    """The root's hash, then the tree: ``/`` divides sections, ``;`` paragraphs and ``,`` passages.
+    """The root's hash, then the tree with a hash for every node.
 
-    The root covers whole hashes; each passage is shown by the first half of its own.
+    ``/`` divides sections. A section is its own hash followed by its paragraphs,
+    each after a ``;``; a paragraph is its own hash followed by its passages.
+    All hashes below the root are shortened, but the root covers whole ones.
     """
     sections = tree(text)
     root = node([node([node(paragraph) for paragraph in section]) for section in sections])
-    return root + ":" + "/".join(";".join(",".join(p[:8] for p in paragraph) for paragraph in section) for section in sections)
+    return root + ":" + "/".join(
+        branch([node(paragraph) for paragraph in section])
+        + "".join(f";{branch(paragraph)}{shown_passages(paragraph)}" for paragraph in section) for section in sections)
+
+
+def branches(print_: str) -> list[tuple[str, list[str]]]:
+    """The sections of a fingerprint: each one's hash and its paragraphs."""
+    parts = (section.split(";") for section in print_[ROOT + 1:].split("/"))
+    return [(own, paragraphs) for own, *paragraphs in parts if own]
 
 
 def likeness(a: str, b: str) -> float:
     """The share of passages that two fingerprints have in common, from 0 to 1."""
-    if a[:32] == b[:32]:
+    if a[:ROOT] == b[:ROOT]:
         return 1.0
-    left, right = (Counter(regex.findall(r"\w+", x[33:])) for x in (a, b))
+    left, right = (Counter(paragraph[i:i + 4] for _, paragraphs in branches(x) for paragraph in paragraphs
+                           for i in range(BRANCH, len(paragraph), 4)) for x in (a, b))
     return 2 * (left & right).total() / max(1, left.total() + right.total())
 
 
 def changed_paragraphs(a: str, b: str) -> list[tuple[int, int]]:
     """(section, paragraph) places in ``a``'s tree that ``b`` doesn't have, counted from 0.
 
-    Sections that both have are passed over whole.
+    Only the hashes of branches are compared, and sections that both have are passed over whole.
     """
-    if a[:32] == b[:32]:
+    if a[:ROOT] == b[:ROOT]:
         return []
-    theirs = b[33:].split("/")
-    whole, parts = set(theirs), {p for section in theirs for p in section.split(";")}
-    return [(i, j) for i, section in enumerate(a[33:].split("/")) if section not in whole
-            for j, paragraph in enumerate(section.split(";")) if paragraph not in parts]
+    theirs = branches(b)
+    whole, parts = {own for own, _ in theirs}, {p[:BRANCH] for _, paragraphs in theirs for p in paragraphs}
+    return [(i, j) for i, (own, paragraphs) in enumerate(branches(a)) if own not in whole
+            for j, paragraph in enumerate(paragraphs) if paragraph[:BRANCH] not in parts]
 
 
 def with_next_document(docs: DataFrame) -> DataFrame:

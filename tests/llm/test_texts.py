@@ -7,6 +7,7 @@ import json
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -198,6 +199,23 @@ def test_fingerprints_locate_edits():
     assert merkle.changed_paragraphs(a, a) == []
 
 
+def test_fingerprints_by_brute_force():
+    draw = random.Random(5)
+    # Made-up texts of few different lines, some of them blank.
+    lines = ["", "  ", "One. Two! Three?", "no end", "日本語の文。", "x" * 500, *(f"Line {i} says so." for i in range(40))]
+    texts = ["", *("\n".join(draw.choices(lines, k=draw.randint(1, 60))) for _ in range(60))]
+    prints = [merkle.fingerprint(t) for t in texts]
+    for a, b in zip(texts * 2, [*texts[1:], texts[0], *texts]):
+        x, y = prints[texts.index(a)], prints[texts.index(b)]
+        left, right = merkle.tree(a), merkle.tree(b)
+        assert (x == y) == (a == b)
+        known = [p for section in right for p in section]
+        expected = [(i, j) for i, section in enumerate(left) for j, p in enumerate(section) if p not in known]
+        assert merkle.changed_paragraphs(x, y) == expected
+        p, q = (Counter(h for section in t for paragraph in section for h in paragraph) for t in (left, right))
+        assert merkle.likeness(x, y) == (1 if a == b else 2 * (p & q).total() / (p.total() + q.total()))
+
+
 def test_edited_texts_follow_the_next_document(docs, odd):
     rows = sorted((r[0], r[1]) for r in docs.select("doc_id", "text").collect())[::-1]
     expected = {i: hashlib.sha256((t[:len(t) - len(t) // 3] + n[:len(t) // 3]).encode()).hexdigest()
@@ -205,6 +223,7 @@ def test_edited_texts_follow_the_next_document(docs, odd):
     found = merkle.fingerprint_edits(docs)
     assert {r.doc_id: r.edited_sha256 for r in found.collect()} == expected
     assert found.where("near_edited > near_next").count() > 0.95 * len(rows)
+    assert found.agg(F.sum(F.length("fingerprint")) / F.sum("n_chars")).first()[0] < 0.25
     assert merkle.fingerprint_edits(odd).count() == len(ODD)
     assert merkle.fingerprint_edits(odd.limit(0)).count() == 0
 
@@ -213,7 +232,10 @@ def test_quality_measures_and_verdicts(docs, odd, spark, medium_tables):
     words = "one two three four one two three five".split()
     assert line_quality.repeated_words([w.encode() for w in words]) == 6
     assert line_quality.line_fails("Home | News | Contact") == "navigation"
-    assert line_quality.line_fails("All rights reserved.") == "boilerplate"
+    for notice in ("All rights reserved.", "Tous droits réservés.", "版权所有。", "© 2024 Example."):
+        assert line_quality.line_fails(notice) == "boilerplate"
+    assert line_quality.line_fails("吾輩は猫である名前はまだ無いどこで生れたか頓と見当がつかぬ") is None
+    assert line_quality.line_fails("吾輩は猫である") == "punctuation"
     assert line_quality.line_fails("A short heading") == "punctuation"
     assert line_quality.line_fails("This is a sentence.") is None
     labels = spark.read.parquet(f"{medium_tables}/labels.parquet")

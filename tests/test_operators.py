@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -154,6 +155,24 @@ def test_equal_payments_are_near_duplicates_at_any_share(spark, share):
     assert [r["transaction_id"] for r in near_duplicate_transactions(_clean(t), share=share).collect()] == [2]
 
 
+def test_near_duplicates_in_bursts_by_brute_force(spark):
+    draw = random.Random(21)
+    # Made-up payments: a burst of equal ones at few different times, and others of similar amounts.
+    rows = [(i, 1, draw.choice([None, 5]), T0 + dt.timedelta(seconds=draw.choice([0, 1, 600, 1800, 1801, 3600])),
+             Decimal("20.00") if i % 3 else Decimal(draw.randint(1850, 2150)) / 100) for i in range(400)]
+    frame = spark.createDataFrame(rows, "transaction_id long, account_id long, merchant_id long, transaction_ts timestamp_ntz, amount decimal(14,2)")
+    expected = {}
+    for i, _, merchant, ts, amount in rows:
+        earlier = [(t, j) for j, _, m, t, a in rows if m == merchant and (t, j) < (ts, i)
+                   and ts - t <= dt.timedelta(minutes=30) and abs(a - amount) <= amount * Decimal("0.05")]
+        if earlier:
+            expected[i] = len(earlier), max(earlier)[1]
+    found = near_duplicate_transactions(frame).collect()
+    assert {r.transaction_id: (r.near_duplicate_count, r.prior_transaction_id) for r in found} == expected
+    assert len(found) == len(expected) > 300
+    assert near_duplicate_transactions(frame.limit(0)).count() == 0
+
+
 def test_csv_keeps_blanks_at_the_edges(spark, tmp_path):
     rows = spark.createDataFrame([(" dev 1 ", 1), ("  ", 2), ("", 3), (None, 4)], "device_id string, n int")
     write_csv(rows, str(tmp_path / "out"))

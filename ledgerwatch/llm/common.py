@@ -13,6 +13,22 @@ from ledgerwatch.session import output_location
 
 # Texts can be long, so Python workers get few of them at a time.
 TEXTS_PER_BATCH = 1000
+# How many strings a worker remembers results for, and how long they may be. In scripts
+# without spaces a "word" can be a whole sentence, which seldom comes again.
+MOST_REMEMBERED = 600_000
+LONGEST_REMEMBERED = 32
+
+
+class Remembered(dict):
+    """Results of ``compute`` for strings, kept for the short ones; it starts afresh when full."""
+
+    def __missing__(self, text: str):
+        result = self.compute(text)
+        if len(text) <= LONGEST_REMEMBERED:
+            if len(self) >= MOST_REMEMBERED:
+                self.clear()
+            self[text] = result
+        return result
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

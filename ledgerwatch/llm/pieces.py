@@ -15,13 +15,11 @@ import numpy as np
 import regex
 from pyspark.sql import Column, DataFrame
 
-from ledgerwatch.llm.common import per_text, small_batches, with_text_columns
+from ledgerwatch.llm.common import Remembered, per_text, small_batches, with_text_columns
 
 MARKER = "▁"
 # Added to the lowest score for a character that only its bytes can write.
 BYTES_PENALTY = -10.0
-# Segments whose pieces a worker remembers; it starts afresh beyond that.
-REMEMBERED_SEGMENTS = 600_000
 # Places of the double array that are tried at once.
 WINDOW = 16384
 
@@ -113,7 +111,7 @@ def first_fit(free: np.ndarray, steps: list[int]) -> int:
     raise AssertionError("the array is larger than all nodes together")
 
 
-class Encoder(dict):
+class Encoder(Remembered):
     """The piece ids of a segment of marked text, packed as 32-bit integers, computed at first use."""
 
     def __init__(self, vocabulary: Vocabulary, trie: DoubleArrayTrie):
@@ -122,11 +120,8 @@ class Encoder(dict):
         used = [s for p, s in zip(vocabulary.pieces, vocabulary.scores) if p]
         self.fallback = min(used, default=0.0) + BYTES_PENALTY
 
-    def __missing__(self, segment: str) -> bytes:
-        if len(self) >= REMEMBERED_SEGMENTS:
-            self.clear()
-        ids = self[segment] = np.array(self.best_pieces(segment.encode()), np.int32).tobytes()
-        return ids
+    def compute(self, segment: str) -> bytes:
+        return np.array(self.best_pieces(segment.encode()), np.int32).tobytes()
 
     def best_pieces(self, data: bytes) -> list[int]:
         base, check, value, scores = self.trie.base, self.trie.check, self.trie.value, self.vocabulary.scores

@@ -16,11 +16,9 @@ from collections.abc import Callable
 import regex
 from pyspark.sql import DataFrame
 
-from ledgerwatch.llm.common import per_text, read_documents, small_batches, with_text_columns
+from ledgerwatch.llm.common import Remembered, per_text, small_batches, with_text_columns
 
 CONTEXT_TOKENS = 2048
-# Words whose counts a worker remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 600_000
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 RUN = regex.compile(r"\P{White_Space}+")
 
@@ -33,7 +31,7 @@ def printable_bytes() -> list[str]:
     return [chr(b if b in shown else next(spare)) for b in range(256)]
 
 
-class WordCounter(dict):
+class WordCounter(Remembered):
     """Tokens of a word, computed at first use.
 
     ``merges`` are the pairs of symbols in the order of their ranks. Symbols are
@@ -50,11 +48,8 @@ class WordCounter(dict):
         for rank, (left, right) in enumerate(merges):
             self.ranks.setdefault((number[left], number[right]), rank)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        count = self[word] = self.count(word.encode())
-        return count
+    def compute(self, word: str) -> int:
+        return self.count(word.encode())
 
     def count(self, word: bytes) -> int:
         rank_of, made, inner = self.ranks.get, self.made, self.inner
@@ -86,18 +81,15 @@ class WordCounter(dict):
         return size - merges
 
 
-class ChunkCounter(dict):
+class ChunkCounter(Remembered):
     """Tokens of a run of characters without white space, which no word crosses."""
 
     def __init__(self, split: Callable[[str], list[str]], words: WordCounter):
         super().__init__()
         self.split, self.words = split, words
 
-    def __missing__(self, chunk: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        count = self[chunk] = sum(map(self.words.__getitem__, self.split(chunk)))
-        return count
+    def compute(self, chunk: str) -> int:
+        return sum(map(self.words.__getitem__, self.split(chunk)))
 
 
 def runs(text: str) -> list[str]:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.links import components
-from ledgerwatch.llm import languages, line_quality, merkle, pieces, repeated_text, run_index, simhash, token_counts, toxicity
+from ledgerwatch.llm import common, languages, line_quality, merkle, pieces, repeated_text, run_index, simhash, token_counts, toxicity
 
 # Made-up rows: ids and texts that are null, empty, repeated or very long, and a
 # column named like a result.
@@ -51,6 +51,17 @@ def test_token_counts_match_the_library():
         assert count(text) == len(library.encode(text, add_special_tokens=False).ids), repr(text)
 
 
+def test_long_strings_are_not_remembered(monkeypatch):
+    class Lengths(common.Remembered):
+        compute = staticmethod(len)
+
+    monkeypatch.setattr(common, "MOST_REMEMBERED", 3)
+    lengths = Lengths()
+    for text in ["a", "bb", "x" * 1000, "ccc", "dddd", "a"]:
+        assert lengths[text] == len(text)
+        assert len(lengths) <= 3 and max(map(len, lengths)) <= common.LONGEST_REMEMBERED
+
+
 def test_token_columns(odd):
     rows = token_counts.count_tokens(odd, vocabulary_file("word_bpe_49k.json")).collect()
     assert len(rows) == len(ODD)

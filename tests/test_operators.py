@@ -18,7 +18,7 @@ from ledgerwatch.sources.files import read_csv, write_csv
 from ledgerwatch.sources.tables import conform
 from tests.rows import T0, account, customer, merchant, tables, txn
 
-SPLIT_EVERYTHING = RuleSettings(chunk_seconds=600)
+SPLIT_EVERYTHING = RuleSettings(chunk_seconds=600, busy_rows=0)
 
 
 def _clean(t):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from ledgerwatch.operators.cleaning import clean_transactions
+from ledgerwatch.operators.features import engineer_features
+from ledgerwatch.settings import RuleSettings
 from tests.rows import account, customer, merchant, tables, txn
 
 
@@ -22,3 +24,11 @@ def test_cleaning_does_not_sort_transactions_for_their_merchants(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "ShuffledHashJoin [merchant_id" in plan and "SortMergeJoin [merchant_id" not in plan
+
+
+def test_account_history_is_the_same_for_whole_and_split_accounts(spark):
+    t = _tables(spark)
+    clean = clean_transactions(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"])
+    split, mixed, whole = (
+        sorted(engineer_features(clean, RuleSettings(busy_rows=n)).collect(), key=lambda r: r["transaction_id"]) for n in (0, 20, 1000))
+    assert len(split) == 46 and split == mixed == whole

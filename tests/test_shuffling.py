@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ledgerwatch.operators.cleaning import clean_transactions
 from ledgerwatch.operators.features import engineer_features
+from ledgerwatch.operators.views import transaction_risk_features
 from ledgerwatch.settings import RuleSettings
 from tests.rows import account, customer, merchant, tables, txn
 
@@ -32,3 +33,11 @@ def test_account_history_is_the_same_for_whole_and_split_accounts(spark):
     split, mixed, whole = (
         sorted(engineer_features(clean, RuleSettings(busy_rows=n)).collect(), key=lambda r: r["transaction_id"]) for n in (0, 20, 1000))
     assert len(split) == 46 and split == mixed == whole
+
+
+def test_risk_view_is_the_same_for_whole_and_split_accounts(spark):
+    t = _tables(spark)
+    split, mixed, whole = (
+        sorted(transaction_risk_features(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"], RuleSettings(busy_rows=n)).collect(),
+               key=lambda r: r["transaction_id"]) for n in (0, 20, 1000))
+    assert len(split) == 46 and split == mixed == whole

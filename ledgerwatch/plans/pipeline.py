@@ -139,10 +139,9 @@ def scoring_run_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_report_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the seven report datasets from the rules-only scored batch."""
     target = _where(spark, output_dir, "report_tables")
-    stages = f"{target}/_stages"
-    clean = write_stage(clean_stage(spark, tables_dir), f"{stages}/clean", "clean")
-    features = write_stage(engineer_features(clean), f"{stages}/features", "features")
-    scored = write_stage(score_transactions_rules_only(features), f"{stages}/scored", "scored")
+    clean = stored(clean_stage(spark, tables_dir), "clean")
+    features = stored(engineer_features(clean), "features")
+    scored = score_transactions_rules_only(features)
     datasets = {
         "executive_summary": reports.executive_summary(scored),
         "high_risk_queue": high_risk_queue(scored).orderBy(*scored_order()),
@@ -208,10 +207,9 @@ def clean_text_extract(transactions: DataFrame, accounts: DataFrame, customers:
 def export_dashboard_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean, feature, scored and high-risk stages as headered CSV datasets."""
     target = _where(spark, output_dir, "dashboard_csv")
-    stages = f"{target}/_stages"
-    clean = write_stage(clean_stage(spark, tables_dir), f"{stages}/clean", "clean")
-    features = write_stage(engineer_features(clean), f"{stages}/features", "features")
-    scored = write_stage(score_transactions_rules_only(features), f"{stages}/scored", "scored")
+    clean = stored(clean_stage(spark, tables_dir), "clean")
+    features = stored(engineer_features(clean), "features")
+    scored = score_transactions_rules_only(features)
     frames = {"clean": clean.orderBy(*stage_order("clean")),
               "features": features.orderBy(*stage_order("features")),
               "scored": scored.orderBy(*scored_order()),
@@ -223,6 +221,6 @@ def export_dashboard_csv(spark: SparkSession, tables_dir: str, output_dir: str |
 def reload_stage_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the clean stage as CSV and read it back with the declared clean schema."""
     target = _where(spark, output_dir, "reload_stage_csv")
-    clean = write_stage(clean_stage(spark, tables_dir), f"{target}/_clean", "clean")
+    clean = clean_stage(spark, tables_dir)
     write_csv(clean.orderBy(*stage_order("clean")), f"{target}/clean_csv")
     return read_csv(spark, f"{target}/clean_csv", stage_schema("clean"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from ledgerwatch.operators.cleaning import clean_transactions
 from ledgerwatch.operators.features import engineer_features
 from ledgerwatch.operators.views import transaction_risk_features
+from ledgerwatch.plans.stages import stored_stage
 from ledgerwatch.settings import RuleSettings
 from tests.rows import account, customer, merchant, tables, txn
 
@@ -41,3 +42,8 @@ def test_risk_view_is_the_same_for_whole_and_split_accounts(spark):
         sorted(transaction_risk_features(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"], RuleSettings(busy_rows=n)).collect(),
                key=lambda r: r["transaction_id"]) for n in (0, 20, 1000))
     assert len(split) == 46 and split == mixed == whole
+
+
+def test_scores_are_read_from_the_stored_features(spark, small_tables):
+    files = stored_stage(spark, small_tables, "scored").inputFiles()
+    assert files and all("/features/" in f for f in files)

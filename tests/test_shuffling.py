@@ -39,7 +39,7 @@ def test_account_history_is_the_same_for_whole_and_split_accounts(spark):
 def test_risk_view_is_the_same_for_whole_and_split_accounts(spark):
     t = _tables(spark)
     split, mixed, whole = (
-        sorted(transaction_risk_features(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"], RuleSettings(busy_rows=n)).collect(),
+        sorted(transaction_risk_features(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"], RuleSettings(busy_rows=n), whole_accounts=True).collect(),
                key=lambda r: r["transaction_id"]) for n in (0, 20, 1000))
     assert len(split) == 46 and split == mixed == whole
 

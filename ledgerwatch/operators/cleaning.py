@@ -155,15 +155,10 @@ def add_calendar_columns(df: DataFrame) -> DataFrame:
     })
 
 
-def clean_transactions(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
-                       merchants: DataFrame) -> DataFrame:
-    """The 35-column clean stage: one valid row per transaction id.
-
-    Merchants and accounts are the hash-build side of shuffled joins: the
-    transactions stream past them unsorted, and busy keys are split.
-    """
-    owned = account_dimension(accounts, customers).withColumn("customer_name", customer_name())
-    kept = (
+def valid_payments(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The transactions' own columns: one valid row per transaction id, on known accounts."""
+    owned = account_dimension(accounts, customers)
+    return (
         with_known_account(payment_columns(transactions), owned.select("account_id"))
         .transform(normalize_text)
         .transform(fill_booleans)
@@ -172,8 +167,18 @@ def clean_transactions(transactions: DataFrame, accounts: DataFrame, customers:
         .transform(drop_invalid)
         .drop("created_at")
     )
+
+
+def attach_parties(payments: DataFrame, accounts: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Valid payments with the columns of their merchant, account and customer: the 35-column clean stage.
+
+    Merchants and accounts are the hash-build side of shuffled joins: the
+    payments stream past them unsorted, and busy keys are split. A query that needs few
+    columns moves only those.
+    """
+    owned = account_dimension(accounts, customers).withColumn("customer_name", customer_name())
     return (
-        kept.join(merchant_dimension(merchants).transform(normalize_text).hint("shuffle_hash"), "merchant_id", "left")
+        payments.join(merchant_dimension(merchants).transform(normalize_text).hint("shuffle_hash"), "merchant_id", "left")
         .transform(fill_merchant_defaults)
         .transform(fill_booleans)
         .join(owned.drop("first_name", "last_name").transform(normalize_text).hint("shuffle_hash"), "account_id", "inner")
@@ -182,6 +187,12 @@ def clean_transactions(transactions: DataFrame, accounts: DataFrame, customers:
     )
 
 
+def clean_transactions(transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
+                       merchants: DataFrame) -> DataFrame:
+    """The 35-column clean stage: one valid row per transaction id."""
+    return attach_parties(valid_payments(transactions, accounts, customers), accounts, customers, merchants)
+
+
 # Reference SQL (DuckDB, over the raw tables registered under their names): the clean stage.
 _STRIP = r"'^[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{0b}\x{1c}-\x{1f}]+$'"
 

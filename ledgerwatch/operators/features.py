@@ -3,9 +3,8 @@
 ``ordered_history`` is the shared engine: for one key (account or customer) it
 orders rows by event time then transaction id and returns, per transaction,
 the totals of everything earlier, the row's position, first use of a value,
-and counts and sums over trailing time ranges. It runs on a narrow projection,
-and ``engineer_features`` joins the results back to the clean rows once, on the
-unique transaction id.
+and counts and sums over trailing time ranges. ``engineer_features`` lets it carry
+the other clean columns along, so that rows travel once, to their account.
 """
 
 from __future__ import annotations
@@ -45,7 +44,8 @@ PROBE, FACT, FIRST = 0, 1, 2
 
 
 def ordered_history(df: DataFrame, key: str, settings: RuleSettings = DEFAULT_SETTINGS,
-                    ranges: tuple[int, ...] = (), first_value: str | None = None) -> DataFrame:
+                    ranges: tuple[int, ...] = (), first_value: str | None = None,
+                    carried: tuple[str, ...] = (), parts: tuple[DataFrame, DataFrame | None] | None = None) -> DataFrame:
     """History of each transaction within its ``key``, one row per transaction id.
 
     Rows of a key are ordered by event time, then transaction id. Output
@@ -55,15 +55,28 @@ def ordered_history(df: DataFrame, key: str, settings: RuleSettings = DEFAULT_SE
     value) and ``prior_firsts`` (earlier first uses, i.e. distinct earlier
     values); for each range of ``s`` seconds, ``rows_{s}`` and ``total_{s}``:
     rows of the key not after this one whose time is at most ``s`` seconds
-    before it, and their amount.
+    before it, and their amount. The ``carried`` columns of the row follow.
 
     Keys of up to ``settings.busy_rows`` rows are each read whole by one task; busier
-    keys are cut into chunks.
+    keys are cut into chunks, and their carried columns are joined by transaction id.
+    ``parts`` gives the rows of the ordinary and of the busy keys (None if there are none),
+    where the caller has parted them already.
     """
-    rows = df.select(*dict.fromkeys([key, TS, ID, "amount", *([first_value] if first_value else [])]))
-    busy = busy_keys(rows, key, settings)
-    out = _whole_history(rows.join(busy, key, "left_anti"), key, ranges, first_value).unionByName(
-        _chunked_history(rows.join(busy, key, "left_semi"), key, settings, ranges, first_value))
+    own = list(dict.fromkeys([key, TS, ID, "amount", *([first_value] if first_value else [])]))
+    carried = tuple(c for c in carried if c not in (key, TS, ID, "amount"))
+    columns = list(dict.fromkeys([*own, *carried]))
+    if parts:
+        ordinary, split = parts
+    else:
+        rows = df.select(*columns)
+        busy = busy_keys(rows, key, settings)
+        ordinary, split = rows.join(busy, key, "left_anti"), rows.join(busy, key, "left_semi")
+    out = _whole_history(ordinary.select(*columns), key, ranges, first_value, carried)
+    if split is not None:
+        chunked = _chunked_history(split.select(*own), key, settings, ranges, first_value)
+        if carried:
+            chunked = chunked.join(split.select(ID, *carried), ID)
+        out = out.unionByName(chunked)
     out = out.withColumn("seq", F.col("prior_rows") + 1)
     for s in ranges:
         out = out.withColumns({
@@ -76,7 +89,8 @@ def ordered_history(df: DataFrame, key: str, settings: RuleSettings = DEFAULT_SE
     return out
 
 
-def _whole_history(df: DataFrame, key: str, ranges: tuple[int, ...], first_value: str | None) -> DataFrame:
+def _whole_history(df: DataFrame, key: str, ranges: tuple[int, ...], first_value: str | None,
+                   carried: tuple[str, ...]) -> DataFrame:
     """History from windows over all rows of a key."""
     first = F.lit(False)
     if first_value:
@@ -94,7 +108,7 @@ def _whole_history(df: DataFrame, key: str, ranges: tuple[int, ...], first_value
         past = Window.partitionBy(key).orderBy("_at").rangeBetween(Window.unboundedPreceding, -s * 1_000_000 - 1)
         before |= {f"_before_rows_{s}": F.count(F.lit(1)).over(past), f"_before_total_{s}": F.sum("amount").over(past)}
     return rows.withColumns(history).withColumns(before).select(
-        ID, key, TS, "amount", *history, "is_first", *before)
+        ID, key, TS, "amount", *history, "is_first", *before, *carried)
 
 
 def _chunked_history(df: DataFrame, key: str, settings: RuleSettings, ranges: tuple[int, ...],
@@ -174,16 +188,22 @@ def history_statistics(h: DataFrame) -> DataFrame:
     })
 
 
-def account_history(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Account history of clean rows: totals, one-hour and one-day ranges, merchants."""
-    h = ordered_history(clean, "account_id", settings, ranges=(HOUR, DAY), first_value="merchant_id")
+def account_history(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
+                    parts: tuple[DataFrame, DataFrame | None] | None = None) -> DataFrame:
+    """Clean rows with their account history: totals, one-hour and one-day ranges, merchants."""
+    h = ordered_history(clean, "account_id", settings, ranges=(HOUR, DAY), first_value="merchant_id",
+                        carried=tuple(clean.columns), parts=parts)
     return history_statistics(h)
 
 
-def engineer_features(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The 56-column feature stage: clean rows plus 21 history and rule columns."""
-    h = account_history(clean, settings).select(
-        F.col(ID),
+def engineer_features(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
+                      parts: tuple[DataFrame, DataFrame | None] | None = None) -> DataFrame:
+    """The 56-column feature stage: clean rows plus 21 history and rule columns.
+
+    ``parts`` may give the clean rows parted into ordinary and busy accounts (see ``ordered_history``).
+    """
+    joined = account_history(clean, settings, parts).select(
+        *clean.columns,
         F.col("prior_avg").alias("prior_account_avg_amount"),
         F.col("prior_std").alias("prior_account_std_amount"),
         F.col("prior_peak").cast("decimal(14,2)").alias("prior_account_max_amount"),
@@ -197,7 +217,6 @@ def engineer_features(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTING
         F.col("prior_values").alias("_n"),
         F.col("prior_total").alias("_total"),
     )
-    joined = clean.join(h, ID, "inner")
     n = F.col("_n")
     sudden = (n > 0) & (
         F.col("amount") * n.cast("decimal(20,0)")

@@ -45,5 +45,29 @@ def test_risk_view_is_the_same_for_whole_and_split_accounts(spark):
 
 
 def test_scores_are_read_from_the_stored_features(spark, small_tables):
+    """The features of a score follow from the stored payments; no wider table is stored."""
     files = stored_stage(spark, small_tables, "scored").inputFiles()
-    assert files and all("/features/" in f for f in files)
+    parties = tuple(f"/{name}.parquet" for name in ("accounts", "customers", "merchants"))
+    payments = [f for f in files if not any(p in f for p in parties)]
+    assert payments and all("/payments/" in f for f in payments)
+
+
+def test_features_take_rows_to_their_account_once(spark, small_tables):
+    """A report on scores moves its rows to their merchant and their account, and not once more for the history."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scores = stored_stage(spark, small_tables, "scored").select("final_risk_score", "fraud_label")
+        plan = scores._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Window" in plan and "[transaction_id" not in "".join(x for x in plan.splitlines() if "Join" in x)
+    assert plan.count("Exchange hashpartitioning(account_id") == 2  # the payments and the accounts
+    assert "device_id" not in "".join(x for x in plan.splitlines() if "Project" in x)
+
+
+def test_stored_stages_part_busy_accounts(spark, small_tables):
+    whole, split = (
+        sorted(stored_stage(spark, small_tables, "features", RuleSettings(busy_rows=n)).collect(), key=lambda r: r["transaction_id"])
+        for n in (1_000_000, 5))
+    assert whole and whole == split

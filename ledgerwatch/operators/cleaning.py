@@ -126,7 +126,11 @@ COPY_TIEBREAK = (
 def dedupe_transactions(df: DataFrame) -> DataFrame:
     """Keep one row per transaction id: earliest event time (nulls last), then
     earliest arrival, then smallest amount; remaining ties are broken by the
-    other transaction columns so that the choice is repeatable."""
+    other transaction columns so that the choice is repeatable.
+
+    The kept row is the one without a row before it. Filtering on a row number
+    instead would sort each input split as a whole before the shuffle, too.
+    """
     order = Window.partitionBy("transaction_id").orderBy(
         F.col("transaction_ts").asc_nulls_last(),
         F.col("created_at").asc_nulls_last(),
@@ -134,9 +138,9 @@ def dedupe_transactions(df: DataFrame) -> DataFrame:
         *[F.col(c).asc_nulls_first() for c in COPY_TIEBREAK],
     )
     return (
-        df.withColumn("_copy", F.row_number().over(order))
-        .filter(F.col("_copy") == 1)
-        .drop("_copy")
+        df.withColumn("_earlier", F.lag(F.lit(True)).over(order))
+        .filter(F.col("_earlier").isNull())
+        .drop("_earlier")
     )
 
 

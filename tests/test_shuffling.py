@@ -28,6 +28,13 @@ def test_cleaning_does_not_sort_transactions_for_their_merchants(spark):
     assert "ShuffledHashJoin [merchant_id" in plan and "SortMergeJoin [merchant_id" not in plan
 
 
+def test_cleaning_does_not_sort_transactions_before_they_move(spark):
+    """Input splits are not sorted as a whole to find the first copy of each id."""
+    t = _tables(spark)
+    clean = clean_transactions(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"])
+    assert "WindowGroupLimit" not in clean._jdf.queryExecution().executedPlan().toString()
+
+
 def test_account_history_is_the_same_for_whole_and_split_accounts(spark):
     t = _tables(spark)
     clean = clean_transactions(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"])

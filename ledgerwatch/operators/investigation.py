@@ -16,7 +16,7 @@ from ledgerwatch.functions.columns import count_true, is_true, micros_between, s
 from ledgerwatch.functions.links import components
 from ledgerwatch.operators.features import DAY, HOUR
 from ledgerwatch.operators.timed_joins import with_last_before
-from ledgerwatch.operators.timeline import running_totals
+from ledgerwatch.operators.timeline import busy_keys, epoch, running_totals
 from ledgerwatch.settings import DEFAULT_SETTINGS, RuleSettings
 
 TS = "transaction_ts"
@@ -63,12 +63,69 @@ def merchant_burst_alerts(clean: DataFrame, hours: int = 10, factor: str | Decim
         safe_ratio("_total", "_hours").alias("baseline_count"))
 
 
-def account_velocity_by_channel(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+def account_velocity_by_channel(clean: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS,
+                                parts: tuple[DataFrame, DataFrame | None] | None = None) -> DataFrame:
     """Counts and value per account and channel in the hour and the day up to each row.
 
     Also the number of channels that the account used in that time. Rows tied in
     time count up to the current one, by transaction id.
 
+    Accounts of up to ``settings.busy_rows`` rows are each read whole by one task; busier
+    ones are cut into chunks. ``parts`` may give the clean rows parted that way (None if no
+    account is busy).
+    """
+    if not parts:
+        busy = busy_keys(clean, "account_id", settings)
+        parts = clean.join(busy, "account_id", "left_anti"), clean.join(busy, "account_id", "left_semi")
+    ordinary, split = parts
+    velocity = _whole_velocity(ordinary)
+    return velocity if split is None else velocity.unionByName(_split_velocity(split, settings))
+
+
+def _whole_velocity(clean: DataFrame) -> DataFrame:
+    """The velocity from windows over all rows of an account.
+
+    A row without a predecessor in its channel within s seconds brings the channel into
+    use; one without a successor within s lets it lapse s seconds later.
+    """
+    ranges = (HOUR, DAY)
+    account, channel = Window.partitionBy("account_id"), Window.partitionBy("account_id", "transaction_channel")
+    upto, zero = (Window.unboundedPreceding, 0), F.lit(0)
+
+    def before(keys, s: int):
+        return keys.orderBy("_at").rangeBetween(Window.unboundedPreceding, -s * 1_000_000 - 1)
+
+    in_turn = channel.orderBy("_at", ID)
+    rows = clean.select(ID, "account_id", "transaction_channel", TS, "amount").withColumn(
+        "_at", F.timestamp_diff("MICROSECOND", epoch(), F.col(TS)))
+    rows = rows.withColumns({
+        "_n": F.count(F.lit(1)).over(in_turn.rowsBetween(*upto)), "_sum": F.sum("amount").over(in_turn.rowsBetween(*upto)),
+        "_last": F.lag("_at").over(in_turn), "_next": F.lead("_at").over(in_turn),
+        **{f"_old_n_{s}": F.count(F.lit(1)).over(before(channel, s)) for s in ranges},
+        **{f"_old_sum_{s}": F.coalesce(F.sum("amount").over(before(channel, s)), zero) for s in ranges}})
+
+    def opens(s: int):
+        return F.coalesce(F.col("_at") - F.col("_last") > s * 1_000_000, F.lit(True)).cast("long")
+
+    def lapses(s: int):
+        return F.coalesce(F.col("_next") - F.col("_at") > s * 1_000_000, F.lit(True)).cast("long")
+
+    def channels(s: int):
+        return (F.sum(opens(s)).over(account.orderBy("_at", ID).rowsBetween(*upto))
+                - F.coalesce(F.sum(lapses(s)).over(before(account, s)), zero))
+
+    return rows.select(
+        ID, "account_id", "transaction_channel", TS,
+        (F.col("_n") - F.col(f"_old_n_{HOUR}")).alias("channel_transactions_last_hour"),
+        (F.col("_n") - F.col(f"_old_n_{DAY}")).alias("channel_transactions_last_24h"),
+        (F.col("_sum") - F.col(f"_old_sum_{HOUR}")).cast("decimal(24,2)").alias("channel_amount_last_hour"),
+        (F.col("_sum") - F.col(f"_old_sum_{DAY}")).cast("decimal(24,2)").alias("channel_amount_last_24h"),
+        channels(HOUR).alias("channels_last_hour"), channels(DAY).alias("channels_last_24h"))
+
+
+def _split_velocity(clean: DataFrame, settings: RuleSettings) -> DataFrame:
+    """The same from running totals over chunks, so that no account fills a task.
+
     Two ordered passes. The first, by account and channel, looks up the totals
     before t - s and up to t + s for each range s. A row without a predecessor
     within s brings its channel into use; one without a successor within s lets

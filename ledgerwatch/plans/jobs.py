@@ -14,7 +14,7 @@ from ledgerwatch.operators import (
 )
 from ledgerwatch.operators.scoring import scored_order
 from ledgerwatch.operators.scoring import high_risk_queue as high_risk_rows
-from ledgerwatch.plans.stages import stored_stage
+from ledgerwatch.plans.stages import clean_by_activity, stored_stage
 from ledgerwatch.session import stored
 from ledgerwatch.settings import MODEL_FEATURES
 from ledgerwatch.sources.tables import read_tables
@@ -351,7 +351,8 @@ def merchant_burst_alerts(spark, tables_dir):
 
 
 def account_velocity_by_channel(spark, tables_dir):
-    return investigation.account_velocity_by_channel(clean_stage(spark, tables_dir))
+    return investigation.account_velocity_by_channel(
+        clean_stage(spark, tables_dir), parts=clean_by_activity(spark, tables_dir))
 
 
 def false_positive_feedback(spark, tables_dir):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from ledgerwatch.operators.cleaning import clean_transactions
 from ledgerwatch.operators.features import engineer_features
+from ledgerwatch.operators.investigation import account_velocity_by_channel
 from ledgerwatch.operators.views import transaction_risk_features
+from ledgerwatch.plans import jobs
 from ledgerwatch.plans.stages import stored_stage
 from ledgerwatch.settings import RuleSettings
 from tests.rows import account, customer, merchant, tables, txn
@@ -35,6 +37,23 @@ def test_cleaning_does_not_sort_transactions_before_they_move(spark):
     assert "WindowGroupLimit" not in clean._jdf.queryExecution().executedPlan().toString()
 
 
+def test_channel_velocity_is_the_same_for_whole_and_split_accounts(spark):
+    channels = ("Card Present", "Online Banking", "ATM")
+    busy = [txn(100 + i, 10, 180 * (i // 3), 20 + i % 9, channel=channels[i * i % 3]) for i in range(40)]
+    quiet = [txn(200 + i, 11, 30 * i, 30 + i, channel=channels[i // 2 % 3]) for i in range(9)]
+    t = tables(spark, [customer(1)], [account(10, 1), account(11, 1)], [merchant(5)], busy + quiet)
+    clean = clean_transactions(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"])
+    split, mixed, whole = (
+        sorted(account_velocity_by_channel(clean, RuleSettings(busy_rows=n)).collect(), key=lambda r: r["transaction_id"]) for n in (0, 20, 1000))
+    assert len(split) == 49 and split == mixed == whole
+
+
+def test_channel_velocity_moves_each_row_once_for_ordinary_accounts(spark, small_tables):
+    """No further rows are made for the starts and ends of time ranges."""
+    plan = jobs.account_velocity_by_channel(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Generate explode" not in plan
+
+
 def test_account_history_is_the_same_for_whole_and_split_accounts(spark):
     t = _tables(spark)
     clean = clean_transactions(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"])

@@ -173,19 +173,22 @@ def valid_payments(transactions: DataFrame, accounts: DataFrame, customers: Data
     )
 
 
-def attach_parties(payments: DataFrame, accounts: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+def attach_parties(payments: DataFrame, accounts: DataFrame, customers: DataFrame, merchants: DataFrame,
+                   few_accounts: bool = False) -> DataFrame:
     """Valid payments with the columns of their merchant, account and customer: the 35-column clean stage.
 
     Merchants and accounts are the hash-build side of shuffled joins: the
     payments stream past them unsorted, and busy keys are split. A query that needs few
-    columns moves only those.
+    columns moves only those. With ``few_accounts``, ``accounts`` are sent to every task instead, so
+    that the payments of a busy account stay spread over many tasks.
     """
     owned = account_dimension(accounts, customers).withColumn("customer_name", customer_name())
     return (
         payments.join(merchant_dimension(merchants).transform(normalize_text).hint("shuffle_hash"), "merchant_id", "left")
         .transform(fill_merchant_defaults)
         .transform(fill_booleans)
-        .join(owned.drop("first_name", "last_name").transform(normalize_text).hint("shuffle_hash"), "account_id", "inner")
+        .join(owned.drop("first_name", "last_name").transform(normalize_text).hint("broadcast" if few_accounts else "shuffle_hash"),
+              "account_id", "inner")
         .transform(add_calendar_columns)
         .select(*CLEAN_COLUMNS)
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from ledgerwatch.operators.cleaning import clean_transactions
 from ledgerwatch.operators.features import engineer_features
 from ledgerwatch.operators.investigation import account_velocity_by_channel
@@ -97,3 +99,14 @@ def test_stored_stages_part_busy_accounts(spark, small_tables):
         sorted(stored_stage(spark, small_tables, "features", RuleSettings(busy_rows=n)).collect(), key=lambda r: r["transaction_id"])
         for n in (1_000_000, 5))
     assert whole and whole == split
+
+
+def _spread_by_time(df):
+    """Whether the rows of an account go to different tasks by their time."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search(r"Exchange hashpartitioning\(account_id#\d+L?, _chunk#\d+L?", plan))
+
+
+def test_features_spread_busy_accounts_over_tasks(spark, small_tables):
+    features = stored_stage(spark, small_tables, "features", RuleSettings(busy_rows=5))
+    assert _spread_by_time(features.select("transaction_id", "triggered_rule_count"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 
+from ledgerwatch.operators.behaviour import spending_velocity
 from ledgerwatch.operators.cleaning import clean_transactions
 from ledgerwatch.operators.features import engineer_features
 from ledgerwatch.operators.investigation import account_velocity_by_channel
 from ledgerwatch.operators.views import transaction_risk_features
 from ledgerwatch.plans import jobs
-from ledgerwatch.plans.stages import stored_stage
+from ledgerwatch.plans.stages import clean_by_activity, stored_stage
 from ledgerwatch.settings import RuleSettings
 from tests.rows import account, customer, merchant, tables, txn
 
@@ -110,3 +111,11 @@ def _spread_by_time(df):
 def test_features_spread_busy_accounts_over_tasks(spark, small_tables):
     features = stored_stage(spark, small_tables, "features", RuleSettings(busy_rows=5))
     assert _spread_by_time(features.select("transaction_id", "triggered_rule_count"))
+
+
+def test_spending_velocity_spreads_busy_accounts_over_tasks(spark, small_tables):
+    settings = RuleSettings(busy_rows=5)
+    clean = stored_stage(spark, small_tables, "clean", settings)
+    spent = spending_velocity(clean, settings, clean_by_activity(spark, small_tables, settings))
+    assert _spread_by_time(spent)
+    assert sorted(spent.collect()) == sorted(spending_velocity(clean, RuleSettings(busy_rows=1_000_000)).collect())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from ledgerwatch.operators.behaviour import spending_velocity
+from ledgerwatch.operators.behaviour import novelty_flags, spending_velocity
 from ledgerwatch.operators.cleaning import clean_transactions
 from ledgerwatch.operators.features import engineer_features
 from ledgerwatch.operators.investigation import account_velocity_by_channel
@@ -119,3 +119,15 @@ def test_spending_velocity_spreads_busy_accounts_over_tasks(spark, small_tables)
     spent = spending_velocity(clean, settings, clean_by_activity(spark, small_tables, settings))
     assert _spread_by_time(spent)
     assert sorted(spent.collect()) == sorted(spending_velocity(clean, RuleSettings(busy_rows=1_000_000)).collect())
+
+
+def test_first_uses_are_found_without_sorting_or_holding_an_account(spark):
+    ids = (2**63 - 1, -2**63, 7, -7, 0)
+    rows = [txn(i, 10, minutes, 5, mid=5, country=country) for i, minutes, country in zip(ids, (0, 0, 1, 1, 2), ("US", "FR", "DE", "DE", "US"))]
+    t = tables(spark, [customer(1)], [account(10, 1)], [merchant(5)], rows)
+    flags = novelty_flags(clean_transactions(t["bank_transactions"], t["accounts"], t["customers"], t["merchants"]))
+    plan = flags._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    assert re.search(r"Exchange hashpartitioning\(transaction_id#\d+L?, \d+\), REPARTITION_BY_COL", plan)
+    found = {r["transaction_id"]: (r["new_country_flag"], r["new_channel_flag"]) for r in flags.collect()}
+    assert found == {-2**63: (True, True), 2**63 - 1: (True, False), -7: (True, False), 7: (False, False), 0: (False, False)}

@@ -102,22 +102,23 @@ def test_stored_stages_part_busy_accounts(spark, small_tables):
     assert whole and whole == split
 
 
-def _spread_by_time(df):
-    """Whether the rows of an account go to different tasks by their time."""
+def _moves_by_account(df):
+    """How often rows are sent to the task of their account."""
     plan = df._jdf.queryExecution().executedPlan().toString()
-    return bool(re.search(r"Exchange hashpartitioning\(account_id#\d+L?, _chunk#\d+L?", plan))
+    return len(re.findall(r"Exchange hashpartitioning\(account_id#\d+L?, \d+\)", plan))
 
 
+# Expected moves by account: ordinary payments, the accounts, and the totals of busy accounts' chunks of time.
 def test_features_spread_busy_accounts_over_tasks(spark, small_tables):
     features = stored_stage(spark, small_tables, "features", RuleSettings(busy_rows=5))
-    assert _spread_by_time(features.select("transaction_id", "triggered_rule_count"))
+    assert _moves_by_account(features.select("transaction_id", "triggered_rule_count")) == 3
 
 
 def test_spending_velocity_spreads_busy_accounts_over_tasks(spark, small_tables):
     settings = RuleSettings(busy_rows=5)
     clean = stored_stage(spark, small_tables, "clean", settings)
     spent = spending_velocity(clean, settings, clean_by_activity(spark, small_tables, settings))
-    assert _spread_by_time(spent)
+    assert _moves_by_account(spent) == 3
     assert sorted(spent.collect()) == sorted(spending_velocity(clean, RuleSettings(busy_rows=1_000_000)).collect())
 
 
